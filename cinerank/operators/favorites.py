@@ -8,6 +8,11 @@ with a NULL ``movie_id``.
 All aggregations here group by user and combine map-side before the
 shuffle, so a heavy account with a large share of all rows costs one
 partial row per input partition rather than one oversized task.
+
+Rows with a NULL user id stand for lines that were not accepted: they fall
+into one group that is discarded after the aggregation, by a condition on
+an aggregated value. Filtering them out beforehand would be pushed by the
+optimizer into the line tokenization and run it twice.
 """
 
 from __future__ import annotations
@@ -22,6 +27,11 @@ def eligible(rating: str = "rating", movie_id: str = "movie_id") -> Column:
     return (r > 0) & ~F.isnan(r) & F.col(movie_id).isNotNull()
 
 
+def _users(user_id: str) -> Column:
+    # Non-zero for real users, zero for the group of NULL (not accepted) rows.
+    return F.count(F.col(user_id)).alias("_n")
+
+
 def _best(rating: str, movie_id: str) -> Column:
     # The smallest (-rating, movie_id) pair is the highest rating with the
     # smallest id among equal ratings; NULL for ineligible rows is ignored.
@@ -42,7 +52,8 @@ def favorite_per_user(
     """
     return (
         ratings.groupBy(user_id)
-        .agg(_best(rating, movie_id).alias("_best"))
+        .agg(_best(rating, movie_id).alias("_best"), _users(user_id))
+        .where(F.col("_n") > 0)
         .select(F.col(user_id).alias("user_id"), F.col("_best.movie_id").alias("movie_id"))
     )
 
@@ -60,7 +71,8 @@ def favorites_with_rating(
     """
     return (
         ratings.groupBy(user_id)
-        .agg(_best(rating, movie_id).alias("_best"), F.count(F.lit(1)).alias("ratings"))
+        .agg(_best(rating, movie_id).alias("_best"), F.count(F.col(user_id)).alias("ratings"))
+        .where(F.col("ratings") > 0)
         .select(
             F.col(user_id).alias("user_id"),
             F.col("_best.movie_id").alias("movie_id"),
@@ -92,13 +104,14 @@ def tied_favorites(
     set holds distinct movie ids, so its size is bounded by the number of
     movies however many rows a user has.
     """
+    ok = eligible(rating, movie_id)
     per_value = (
-        ratings.where(eligible(rating, movie_id))
-        .groupBy(user_id, rating)
-        .agg(F.array_sort(F.collect_set(movie_id)).alias("movie_ids"))
+        ratings.groupBy(user_id, F.when(ok, F.col(rating)).alias("_r"))
+        .agg(F.array_sort(F.collect_set(F.when(ok, F.col(movie_id)))).alias("movie_ids"))
     )
+    # max_by skips the NULL value group, which gathers the ineligible rows.
     top = per_value.groupBy(user_id).agg(
-        F.max_by(F.struct(F.col(rating).alias("r"), "movie_ids"), F.col(rating)).alias("_top")
+        F.max_by(F.struct(F.col("_r").alias("r"), "movie_ids"), F.col("_r")).alias("_top")
     )
     return (
         top.select(
@@ -106,6 +119,6 @@ def tied_favorites(
             F.col("_top.r").alias("top_rating"),
             F.col("_top.movie_ids").alias("movie_ids"),
         )
-        .withColumn("tied", F.size("movie_ids").cast("long"))
+        .withColumn("tied", F.coalesce(F.size("movie_ids"), F.lit(0)).cast("long"))
         .where(F.col("tied") >= 2)
     )

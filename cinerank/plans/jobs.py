@@ -141,7 +141,7 @@ def users_without_favorite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tied_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose top rating is shared by several movies."""
-    return O.tied_favorites(R.accepted_ratings(_ratings(spark, data_dir)))
+    return O.tied_favorites(R.rating_values(_ratings(spark, data_dir)))
 
 
 # --- catalog ---------------------------------------------------------------

@@ -20,7 +20,7 @@ from cinerank.sources.sinks import pair_line
 
 def favorites(rating_lines: DataFrame) -> DataFrame:
     """``user_id, movie_id``: the favorite movie of every user with accepted ratings."""
-    return O.favorite_per_user(R.accepted_ratings(rating_lines))
+    return O.favorite_per_user(R.rating_values(rating_lines))
 
 
 def movie_titles(movie_lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame:

@@ -13,6 +13,7 @@ from cinerank.sources.ratings import (
     classify_ratings,
     clean_ratings,
     rating_outcomes,
+    rating_values,
     rejected_ratings,
 )
 
@@ -26,6 +27,7 @@ __all__ = [
     "dropped_lines",
     "load",
     "rating_outcomes",
+    "rating_values",
     "read_favorites",
     "read_like_counts",
     "read_lines",

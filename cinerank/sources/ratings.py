@@ -63,26 +63,40 @@ def classify_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
+def rating_values(lines: DataFrame) -> DataFrame:
+    """``file, offset, user_id, movie_id, rating`` for every line.
+
+    The typed values are NULL unless the line is accepted, and the
+    operators in :mod:`cinerank.operators.favorites` ignore rows with a NULL
+    user. Keeping every line, rather than filtering here, matters for speed:
+    a filter placed right above the classification would be pushed below it
+    by the optimizer and evaluate the whole tokenization a second time,
+    whereas an aggregation that skips NULL users reads each line once.
+    Copies of a source line are kept; see :func:`clean_ratings`.
+    """
+    return classify_ratings(lines).select("file", "offset", "user_id", "movie_id", "rating")
+
+
 def accepted_ratings(lines: DataFrame) -> DataFrame:
-    """``file, offset, user_id, movie_id, rating`` for every accepted row.
+    """``file, offset, user_id, movie_id, rating`` for accepted rows only.
 
-    Copies of a source line are not removed here; jobs whose result depends
-    on how often a line occurs apply :func:`clean_ratings` instead.
+    Copies of a source line are not removed here. For large inputs prefer
+    :func:`rating_values` feeding an aggregation, which tokenizes once.
     """
-    return (
-        classify_ratings(lines)
-        .where(F.col("outcome") == F.lit(S.ACCEPTED))
-        .select("file", "offset", "user_id", "movie_id", "rating")
+    return classify_ratings(lines).where(F.col("outcome") == F.lit(S.ACCEPTED)).select(
+        "file", "offset", "user_id", "movie_id", "rating"
     )
 
 
 def clean_ratings(lines: DataFrame) -> DataFrame:
     """One typed row per accepted source line.
 
-    The projection to the five narrow columns happens before the
-    de-duplication, so the shuffle that removes load copies carries no text.
+    Every line is projected to the five narrow columns and de-duplicated on
+    ``(file, offset)``; the accepted filter comes after the de-duplication,
+    where it reads the aggregated columns and cannot be pushed back into the
+    tokenization. The shuffle therefore carries no text.
     """
-    return distinct_source_lines(accepted_ratings(lines))
+    return distinct_source_lines(rating_values(lines)).where(F.col("user_id").isNotNull())
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:
