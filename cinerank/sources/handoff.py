@@ -25,6 +25,12 @@ def _with_parts(lines: DataFrame, separator: str) -> DataFrame:
     return lines.withColumn("_parts", fields(F.col("line"), separator))
 
 
+def _position(lines: DataFrame) -> list[str]:
+    # Source position columns carried through when the input has them; text
+    # read back from an output folder has only ``file`` and ``line``.
+    return [c for c in ("file", "offset") if c in lines.columns]
+
+
 def classify_favorites(lines: DataFrame) -> DataFrame:
     """Favorites lines with ``kept``, ``user_id`` and ``movie_id``."""
     df = _with_parts(lines, ASCII_WHITESPACE + "+")
@@ -66,24 +72,18 @@ def classify_like_counts(lines: DataFrame) -> DataFrame:
 
 def read_favorites(lines: DataFrame) -> DataFrame:
     """``file, offset, user_id, movie_id`` for every kept favorites line."""
-    return (
-        classify_favorites(lines)
-        .where("kept")
-        .select("file", "offset", "user_id", "movie_id")
-    )
+    return classify_favorites(lines).where("kept").select(*_position(lines), "user_id", "movie_id")
 
 
 def read_user_titles(lines: DataFrame) -> DataFrame:
     """``file, offset, key, title`` for every kept key-and-title line."""
-    return classify_user_titles(lines).where("kept").select("file", "offset", "key", "title")
+    return classify_user_titles(lines).where("kept").select(*_position(lines), "key", "title")
 
 
 def read_like_counts(lines: DataFrame) -> DataFrame:
     """``file, offset, title, like_count`` for every kept title-and-count line."""
     return (
-        classify_like_counts(lines)
-        .where("kept")
-        .select("file", "offset", "title", "like_count")
+        classify_like_counts(lines).where("kept").select(*_position(lines), "title", "like_count")
     )
 
 
