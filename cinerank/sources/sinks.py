@@ -50,6 +50,8 @@ class Output:
 
     Sub-folders whose names start with ``_`` are skipped by text and Parquet
     readers of the main folder, which keeps side outputs beside the result.
+    Writes append into the staging folder, which belongs to this run alone,
+    so side outputs and the result can be written in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str, replace: bool = False):
@@ -76,11 +78,11 @@ class Output:
         (col,) = [c for c in lines.columns if c != sort_by] or lines.columns
         if sort_by is not None:
             lines = lines.orderBy(sort_by)
-        lines.select(col).write.mode("errorifexists").text(self._target(sub))
+        lines.select(col).write.mode("append").text(self._target(sub))
 
     def write_parquet(self, df: DataFrame, sub: str | None = None):
         """Write ``df`` as Parquet."""
-        df.write.mode("errorifexists").parquet(self._target(sub))
+        df.write.mode("append").parquet(self._target(sub))
 
     def __exit__(self, exc_type, exc, tb):
         if exc_type is not None:
