@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas as S
 from cinerank.functions.text import strip
+from cinerank.sources.lines import observe_outcomes
 
 # One CSV field: a quoted field (closing quote required, "" for a quote) or a
 # literal field that does not start with a quote. Possessive quantifiers keep
@@ -103,12 +104,13 @@ def classify_movies(lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame:
     for name, expr in rules(F.col(trimmed)):
         df = df.withColumn(name, expr)
     accepted = F.col("outcome") == F.lit(S.ACCEPTED)
-    return (
+    classified = (
         df.withColumn("movie_id", F.when(accepted, F.col("_id").try_cast("long")))
         .withColumn("title", F.when(accepted, F.col("_title")))
         .withColumn("genres", F.when(accepted, F.col("_genres")))
         .drop(trimmed, "_id", "_title", "_genres")
     )
+    return observe_outcomes(classified, f"{S.MOVIES}_{quoting}", accepted)
 
 
 def clean_movies(lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame:

@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas as S
 from cinerank.functions.text import ASCII_WHITESPACE, field, fields, is_int64, strip
+from cinerank.sources.lines import observe_outcomes
 
 
 def _with_parts(lines: DataFrame, separator: str) -> DataFrame:
     return lines.withColumn("_parts", fields(F.col("line"), separator))
 
 
+def _observed(df: DataFrame, dataset: str) -> DataFrame:
+    return observe_outcomes(df, dataset, F.col("kept"))
+
+
 def _position(lines: DataFrame) -> list[str]:
     # Source position columns carried through when the input has them; text
     # read back from an output folder has only ``file`` and ``line``.
@@ -41,6 +46,7 @@ def classify_favorites(lines: DataFrame) -> DataFrame:
         .withColumn("user_id", F.when(F.col("kept"), field(p, 0).try_cast("long")))
         .withColumn("movie_id", F.when(F.col("kept"), field(p, 1).try_cast("long")))
         .drop("_parts")
+        .transform(_observed, S.FAVORITES)
     )
 
 
@@ -53,6 +59,7 @@ def classify_user_titles(lines: DataFrame) -> DataFrame:
         .withColumn("key", F.when(F.col("kept"), field(p, 0)))
         .withColumn("title", F.when(F.col("kept"), strip(field(p, 1))))
         .drop("_parts")
+        .transform(_observed, S.USER_TITLES)
     )
 
 
@@ -67,6 +74,7 @@ def classify_like_counts(lines: DataFrame) -> DataFrame:
         .withColumn("title", F.when(F.col("kept"), strip(field(p, 0))))
         .withColumn("like_count", F.when(F.col("kept"), count.try_cast("long")))
         .drop("_parts")
+        .transform(_observed, S.LIKE_COUNTS)
     )
 
 

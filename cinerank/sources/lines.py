@@ -10,9 +10,10 @@ removes.
 
 from __future__ import annotations
 
+import itertools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank import schemas
@@ -23,13 +24,47 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+_metric_ids = itertools.count()
+
+
+def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """Read a Parquet line table.
 
     The scan is lazy: later projections prune the columns that are read and
-    filters are pushed into the Parquet reader.
+    filters are pushed into the Parquet reader. With ``spread`` an input that
+    scans into fewer partitions than the session has cores (a small table
+    stored as one row group, say) is hash-partitioned on ``(file, offset)``
+    so that tokenizing its lines uses every core; the later removal of load
+    copies reuses that partitioning. Large inputs already split into many
+    partitions are left as they are, so this never adds a shuffle at scale.
     """
-    return spark.read.parquet(path)
+    df = spark.read.parquet(path)
+    return spread_lines(df) if spread else df
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Repartition ``lines`` on ``(file, offset)`` when it has too few partitions."""
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, "file", "offset")
+
+
+def observe_outcomes(df: DataFrame, dataset: str, ok: Column) -> DataFrame:
+    """Record line counts of a classified table as observed metrics.
+
+    Reports ``lines`` and ``ok`` (accepted or kept lines) under a metric
+    name starting with ``dataset`` each time the plan runs. The metrics node
+    also keeps later filters on the classification above it: without it the
+    optimizer would push such a filter below the projection and evaluate the
+    tokenization once per reference instead of once per line.
+    """
+    name = f"{dataset}_outcomes_{next(_metric_ids)}"
+    return df.observe(
+        name,
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(ok, F.lit(1))).alias("ok"),
+    )
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,6 +97,8 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 __all__ = [
     "distinct_source_lines",
     "load",
+    "observe_outcomes",
+    "spread_lines",
     "read_lines",
     "read_text",
     "table_path",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas as S
 from cinerank.functions.text import field, fields, is_decimal_or_nan, is_int64, strip
-from cinerank.sources.lines import distinct_source_lines
+from cinerank.sources.lines import distinct_source_lines, observe_outcomes
 
 
 def rating_outcome(parts: Column) -> Column:
@@ -54,13 +54,14 @@ def classify_ratings(lines: DataFrame) -> DataFrame:
     p = F.col(parts)
     outcome = rating_outcome(p)
     accepted = F.col("outcome") == F.lit(S.ACCEPTED)
-    return (
+    classified = (
         with_parts.withColumn("outcome", outcome)
         .withColumn("user_id", F.when(accepted, field(p, 0).try_cast("long")))
         .withColumn("movie_id", F.when(accepted, strip(field(p, 1)).try_cast("long")))
         .withColumn("rating", F.when(accepted, strip(field(p, 2)).try_cast("double")))
         .drop(parts)
     )
+    return observe_outcomes(classified, S.RATINGS, accepted)
 
 
 def rating_values(lines: DataFrame) -> DataFrame:

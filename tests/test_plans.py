@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from conftest import data_dir
 
+from cinerank import sources as R
 from cinerank.plans import jobs
+from cinerank.plans import reports as P
 
 HEADLINE = ["highest_rated", "favorites_report", "favorite_titles", "favorites_with_rating",
             "tied_favorites", "file_line_accounting", "join_operation", "like_counts_ordered"]
@@ -24,8 +26,17 @@ def test_plan_has_no_python_or_cartesian_product(spark, name):
 
 
 def test_rating_scan_reads_only_the_line(spark):
-    plan = _plan(jobs.highest_rated(spark, data_dir()))
-    assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
+    # Without spreading (a large input already has many partitions) the
+    # favorites read nothing but the line text.
+    path = R.lines.table_path(data_dir(), "rating_lines")
+    plan = _plan(P.favorites(R.read_lines(spark, path, spread=False)))
+    assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_small_inputs_are_spread_over_all_cores(spark):
+    path = R.lines.table_path(data_dir(), "rating_lines")
+    lines = R.read_lines(spark, path)
+    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("name", ["highest_rated", "favorites_report", "tied_favorites",
