@@ -39,12 +39,14 @@ _LEGACY = '^([0-9]+),"?(.*?)"?,(.*)$'
 _WS = "[ \\t\\n\\x0B\\f\\r]"
 
 # Rating lines: one row per source line with its outcome and typed values.
-RATING_CTES = f"""
-r_src AS (SELECT DISTINCT file, "offset", line, landed FROM rating_lines),
-r_split AS (
-  SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM r_src
+def _rating_ctes(prefix: str = "", where: str = "") -> str:
+    p = prefix
+    return f"""
+{p}r_src AS (SELECT DISTINCT file, "offset", line, landed FROM rating_lines {where}),
+{p}r_split AS (
+  SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM {p}r_src
 ),
-r_class AS (
+{p}r_class AS (
   SELECT file, "offset", line, landed,
     CASE
       WHEN f[1] = 'userId' THEN 'header'
@@ -57,25 +59,28 @@ r_class AS (
       ELSE 'accepted'
     END AS outcome,
     f
-  FROM r_split
+  FROM {p}r_split
 ),
-ratings AS (
+{p}ratings AS (
   SELECT file, "offset",
     CAST(f[1] AS BIGINT) AS user_id,
     CAST({_trim('f[2]')} AS BIGINT) AS movie_id,
     CAST({_trim('f[3]')} AS DOUBLE) AS rating
-  FROM r_class WHERE outcome = 'accepted'
+  FROM {p}r_class WHERE outcome = 'accepted'
 ),
-favorites AS (
+{p}favorites AS (
   SELECT user_id,
     arg_min(movie_id, (-rating, movie_id))
       FILTER (WHERE rating > 0 AND NOT isnan(rating) AND movie_id IS NOT NULL) AS movie_id,
     max(rating) FILTER (WHERE rating > 0 AND NOT isnan(rating) AND movie_id IS NOT NULL)
       AS top_rating,
     count(*) AS ratings
-  FROM ratings GROUP BY user_id
+  FROM {p}ratings GROUP BY user_id
 )"""
 
+
+RATING_CTES = _rating_ctes()
+
 # Catalog lines under standard CSV reading.
 MOVIE_CTES = f"""
 m_trim AS (SELECT file, "offset", line, {_trim('line')} AS t FROM movie_lines),
@@ -324,6 +329,16 @@ SELECT movie_id, 'M' AS source, CAST(NULL AS BIGINT) AS user_id, title FROM movi
 UNION ALL
 SELECT movie_id, 'U' AS source, user_id, CAST(NULL AS VARCHAR) AS title FROM exported"""
 
+FAVORITES_MERGE = _with(
+    RATING_CTES,
+    _rating_ctes("old_", "WHERE landed < TIMESTAMPTZ '2026-01-01 00:00:00+00'"),
+) + """
+SELECT a.user_id, a.movie_id, o.movie_id AS previous_movie_id,
+       CASE WHEN o.user_id IS NULL THEN 'new'
+            WHEN a.movie_id IS NOT DISTINCT FROM o.movie_id THEN 'unchanged'
+            ELSE 'changed' END AS change
+FROM favorites a LEFT JOIN old_favorites o USING (user_id)"""
+
 # Job name -> statement.
 BY_JOB = {
     "clean_ratings": CLEAN_RATINGS,
@@ -365,4 +380,5 @@ BY_JOB = {
     "join_operation": JOIN_OPERATION,
     "favorite_file_report": FAVORITE_FILE_REPORT,
     "tagged_union": TAGGED_UNION,
+    "favorites_merge": FAVORITES_MERGE,
 }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinerank import operators as O
 from cinerank import schemas as S
 from cinerank import sources as R
+from cinerank.plans import merge as M
 from cinerank.plans import reports as P
 
 
@@ -260,3 +261,11 @@ def duplicate_title_report_standard(spark: SparkSession, data_dir: str) -> DataF
     """Titles grouped by how many catalog ids carry them, standard quoting."""
     return P.duplicate_title_report(_movies(spark, data_dir), S.STANDARD)
 
+
+
+# --- stateful ----------------------------------------------------------------
+
+
+def favorites_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorites table from lines landed before 2026, upserted with the later ones."""
+    return M.favorites_merge(spark, data_dir)
