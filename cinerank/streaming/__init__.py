@@ -1 +1,23 @@
-"""Structured Streaming jobs that keep favorites and rejects current."""
+"""Structured Streaming jobs that keep favorites, like groups and rejects current."""
+
+from cinerank.streaming.ratings import (
+    current_favorites,
+    current_like_counts,
+    current_like_groups,
+    current_quarantine,
+    process_batch,
+    rating_stream,
+    run_until_caught_up,
+    start,
+)
+
+__all__ = [
+    "current_favorites",
+    "current_like_counts",
+    "current_like_groups",
+    "current_quarantine",
+    "process_batch",
+    "rating_stream",
+    "run_until_caught_up",
+    "start",
+]
