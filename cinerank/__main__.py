@@ -10,7 +10,7 @@ Commands and their arguments (inputs are Parquet line tables)::
     duplicateTitles <movies> <output>
 
 ``--replace`` allows an existing output to be replaced (it is moved aside,
-never deleted). Exit status is 0 on success, 1 when the job fails and 2 for
+never deleted); ``--text`` reads the inputs as raw text files instead. Exit status is 0 on success, 1 when the job fails and 2 for
 a usage error.
 """
 
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--replace", action="store_true", help="replace an existing output")
+    parser.add_argument("--text", action="store_true", help="inputs are raw text files")
     args = parser.parse_args(argv)
     run, names = COMMANDS[args.command]
     if len(args.paths) != len(names):
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = session.build(app_name=f"cinerank {args.command}")
     try:
-        run(spark, *args.paths, replace=args.replace)
+        run(spark, *args.paths, replace=args.replace, text=args.text)
     except Exception as exc:
         print(f"{args.command} failed: {exc}", file=sys.stderr)
         return 1

@@ -31,6 +31,11 @@ REJECTS = "_rejects"
 COUNTS = "_counts"
 
 
+def read_input(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """A line table from Parquet, or from raw text files when ``text`` is set."""
+    return R.read_text_lines(spark, path) if text else R.read_lines(spark, path)
+
+
 def _pairs(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(F.col(key).alias("_key"), pair_line(F.col(key), F.col(value)).alias("line"))
 
@@ -59,7 +64,7 @@ def read_pairs(spark: SparkSession, output: str, key: str, value: str, key_type=
 
 
 def highest_rated(
-    spark: SparkSession, ratings: str, output: str, replace: bool = False
+    spark: SparkSession, ratings: str, output: str, replace: bool = False, text: bool = False
 ) -> DataFrame:
     """Favorite movie per user.
 
@@ -67,7 +72,7 @@ def highest_rated(
     in ascending user order, with nothing after the tab for a user without a
     favorite, and the rejected lines to ``_rejects``.
     """
-    lines = R.read_lines(spark, ratings)
+    lines = read_input(spark, ratings, text)
     with Output(spark, output, replace) as out:
         out.write_parquet(R.rejected_ratings(lines), REJECTS)
         out.write_lines(_pairs(P.favorites(lines), "user_id", "movie_id"), sort_by="_key")
@@ -77,7 +82,12 @@ def highest_rated(
 
 
 def join_operation(
-    spark: SparkSession, favorites: str, movies: str, output: str, replace: bool = False
+    spark: SparkSession,
+    favorites: str,
+    movies: str,
+    output: str,
+    replace: bool = False,
+    text: bool = False,
 ) -> DataFrame:
     """Exported favorites paired with their catalog titles.
 
@@ -85,8 +95,8 @@ def join_operation(
     ``user TAB title`` lines in ascending user order and the catalog's
     rejected lines to ``_rejects``.
     """
-    favorite_lines = R.read_lines(spark, favorites)
-    movie_lines = R.read_lines(spark, movies)
+    favorite_lines = read_input(spark, favorites, text)
+    movie_lines = read_input(spark, movies, text)
     with Output(spark, output, replace) as out:
         out.write_parquet(R.rejected_movies(movie_lines), REJECTS)
         joined = P.join_operation(favorite_lines, movie_lines)
@@ -95,7 +105,12 @@ def join_operation(
 
 
 def movie_titles_as_coded(
-    spark: SparkSession, favorites: str, movies: str, output: str, replace: bool = False
+    spark: SparkSession,
+    favorites: str,
+    movies: str,
+    output: str,
+    replace: bool = False,
+    text: bool = False,
 ) -> DataFrame:
     """The older join job: every accepted catalog id with its joined titles.
 
@@ -103,8 +118,8 @@ def movie_titles_as_coded(
     and pattern rules. Writes ``movie TAB titles`` lines in ascending id order
     and the rejected catalog lines to ``_rejects``.
     """
-    favorite_lines = R.read_lines(spark, favorites)
-    movie_lines = R.read_lines(spark, movies)
+    favorite_lines = read_input(spark, favorites, text)
+    movie_lines = read_input(spark, movies, text)
     with Output(spark, output, replace) as out:
         out.write_parquet(R.rejected_movies(movie_lines, S.LEGACY), REJECTS)
         titles = P.movie_titles_as_coded(favorite_lines, movie_lines)
@@ -118,18 +133,23 @@ def like_count(
     """Count lines per title, save the counts, then group titles by count.
 
     ``titles`` is a line table of ``key TAB title`` lines, or with
-    ``text=True`` a folder of such text lines (an earlier command's output).
+    ``text=True`` a folder of such text files (an earlier command's output).
     Writes ``_counts`` as ``title TAB count`` lines and the groups as
     ``count TAB titles`` lines in ascending count order.
     """
-    lines = R.read_text(spark, titles) if text else R.read_lines(spark, titles)
+    lines = read_input(spark, titles, text)
     with Output(spark, output, replace) as out:
         _write_like_groups(out, O.like_counts(R.read_user_titles(lines)))
     return read_groups(spark, output)
 
 
 def favorites_report(
-    spark: SparkSession, ratings: str, movies: str, output: str, replace: bool = False
+    spark: SparkSession,
+    ratings: str,
+    movies: str,
+    output: str,
+    replace: bool = False,
+    text: bool = False,
 ) -> DataFrame:
     """The documented chain in one job: favorites, titles, like groups.
 
@@ -137,8 +157,8 @@ def favorites_report(
     ``dataset`` column), the like counts per title to ``_counts`` and the
     groups as ``count TAB titles`` lines in ascending count order.
     """
-    rating_lines = R.read_lines(spark, ratings)
-    movie_lines = R.read_lines(spark, movies)
+    rating_lines = read_input(spark, ratings, text)
+    movie_lines = read_input(spark, movies, text)
     rejects = (
         R.rejected_ratings(rating_lines)
         .withColumn("dataset", F.lit(S.RATINGS))
@@ -151,14 +171,19 @@ def favorites_report(
 
 
 def duplicate_title_report(
-    spark: SparkSession, movies: str, output: str, replace: bool = False, quoting: str = S.LEGACY
+    spark: SparkSession,
+    movies: str,
+    output: str,
+    replace: bool = False,
+    quoting: str = S.LEGACY,
+    text: bool = False,
 ) -> DataFrame:
     """Titles grouped by how many catalog ids carry them.
 
     Reads the catalog with ``quoting`` (legacy rules by default); writes the
     rejected lines, the counts per title to ``_counts`` and the groups.
     """
-    movie_lines = R.read_lines(spark, movies)
+    movie_lines = read_input(spark, movies, text)
     with Output(spark, output, replace) as out:
         out.write_parquet(R.rejected_movies(movie_lines, quoting), REJECTS)
         _write_like_groups(out, P.duplicate_title_counts(movie_lines, quoting))

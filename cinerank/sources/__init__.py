@@ -8,6 +8,7 @@ from cinerank.sources.handoff import (
     read_user_titles,
 )
 from cinerank.sources.lines import distinct_source_lines, load, read_lines, read_text
+from cinerank.sources.text import read_text_lines
 from cinerank.sources.ratings import (
     accepted_ratings,
     classify_ratings,
@@ -32,6 +33,7 @@ __all__ = [
     "read_like_counts",
     "read_lines",
     "read_text",
+    "read_text_lines",
     "read_user_titles",
     "rejected_movies",
     "rejected_ratings",

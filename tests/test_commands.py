@@ -113,3 +113,22 @@ def test_favorites_report_and_duplicate_titles(spark, inputs):
 
 def test_cli_usage_errors():
     assert cli.main(["highestRated", "only-one-path"]) == 2
+
+
+def test_like_count_reads_an_earlier_text_output(spark, inputs):
+    join_out = os.path.join(inputs["dir"], "joined-text")
+    commands.join_operation(spark, inputs["favorites"], inputs["movies"], join_out)
+    out = os.path.join(inputs["dir"], "likes-from-text")
+    commands.like_count(spark, join_out, out, text=True)
+    assert _text(out) == ["1\tAmber Road Cut A Cut B", "2\tBlue Hour"]
+
+
+def test_cli_runs_a_command_on_text_exports(spark, inputs):
+    exports = os.path.join(inputs["dir"], "exports")
+    os.makedirs(exports)
+    with open(os.path.join(exports, "ratings.csv"), "w") as fh:
+        fh.write("\n".join(RATINGS) + "\n")
+    out = os.path.join(inputs["dir"], "cli-out")
+    assert cli.main(["highestRated", exports, out, "--text"]) == 0
+    assert _text(out) == ["2\t10", "3\t20", "6\t", "10\t40"]
+    assert cli.main(["highestRated", exports, out, "--text"]) == 1
