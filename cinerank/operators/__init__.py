@@ -4,6 +4,7 @@ from cinerank.operators.favorites import (
     eligible,
     favorite_per_user,
     favorites_with_rating,
+    rerated_movies,
     tied_favorites,
     users_without_favorite,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "like_counts",
     "likes_per_movie",
     "repeated_movie_ids",
+    "rerated_movies",
     "shared_titles",
     "tagged_union",
     "tied_favorites",

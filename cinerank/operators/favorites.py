@@ -122,3 +122,32 @@ def tied_favorites(
         .withColumn("tied", F.coalesce(F.size("movie_ids"), F.lit(0)).cast("long"))
         .where(F.col("tied") >= 2)
     )
+
+
+def rerated_movies(
+    ratings: DataFrame,
+    user_id: str = "user_id",
+    movie_id: str = "movie_id",
+    rating: str = "rating",
+) -> DataFrame:
+    """``user_id, movie_id, lines, ratings`` for movies a user rated with different values.
+
+    ``ratings`` holds one row per source line. ``lines`` counts the user's
+    lines for the movie and ``ratings`` lists the distinct values given, in
+    ascending order with NaN last. Since every value takes part in the
+    arg-max, these are the pairs where a re-rating can move a favorite. A
+    group keeps distinct values only, so a much re-rated pair stays small.
+    """
+    return (
+        ratings.groupBy(user_id, movie_id)
+        .agg(
+            F.count(F.col(user_id)).alias("lines"),
+            # Partial sets merged across tasks can hold NaN more than once;
+            # array_distinct compares NaN as equal.
+            F.array_sort(F.array_distinct(F.collect_set(rating))).alias("ratings"),
+        )
+        .where(F.size("ratings") >= 2)
+        .select(
+            F.col(user_id).alias("user_id"), F.col(movie_id).alias("movie_id"), "lines", "ratings"
+        )
+    )

@@ -227,6 +227,9 @@ FROM ratings r JOIN favorites f USING (user_id)
 WHERE r.rating = f.top_rating
 GROUP BY user_id, top_rating
 HAVING count(DISTINCT r.movie_id) >= 2"""
+RERATED_MOVIES = _R + """
+SELECT user_id, movie_id, count(*) AS lines, list_sort(list(DISTINCT rating)) AS ratings
+FROM ratings GROUP BY user_id, movie_id HAVING count(DISTINCT rating) >= 2"""
 FILE_LINE_ACCOUNTING = _R + """
 SELECT file, max(landed) AS landed, count(*) AS lines,
        count(*) FILTER (WHERE outcome = 'header') AS headers,
@@ -349,6 +352,7 @@ BY_JOB = {
     "favorites_with_rating": FAVORITES_WITH_RATING,
     "users_without_favorite": USERS_WITHOUT_FAVORITE,
     "tied_favorites": TIED_FAVORITES,
+    "rerated_movies": RERATED_MOVIES,
     "file_line_accounting": FILE_LINE_ACCOUNTING,
     "clean_movies": CLEAN_MOVIES,
     "rejected_movies": REJECTED_MOVIES,

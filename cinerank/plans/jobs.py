@@ -145,6 +145,11 @@ def tied_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.tied_favorites(R.rating_values(_ratings(spark, data_dir)))
 
 
+def rerated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies a user rated on several lines with different values."""
+    return O.rerated_movies(R.clean_ratings(_ratings(spark, data_dir)))
+
+
 # --- catalog ---------------------------------------------------------------
 
 
