@@ -150,12 +150,14 @@ def favorites_report(
     output: str,
     replace: bool = False,
     text: bool = False,
+    counts_output: str | None = None,
 ) -> DataFrame:
     """The documented chain in one job: favorites, titles, like groups.
 
     Writes the rejected rating and catalog lines to ``_rejects`` (with a
-    ``dataset`` column), the like counts per title to ``_counts`` and the
-    groups as ``count TAB titles`` lines in ascending count order.
+    ``dataset`` column) and the groups as ``count TAB titles`` lines in
+    ascending count order. With ``counts_output`` the like counts per title
+    are also written there, as ``title TAB count`` lines in title order.
     """
     rating_lines = read_input(spark, ratings, text)
     movie_lines = read_input(spark, movies, text)
@@ -164,9 +166,14 @@ def favorites_report(
         .withColumn("dataset", F.lit(S.RATINGS))
         .unionByName(R.rejected_movies(movie_lines).withColumn("dataset", F.lit(S.MOVIES)))
     )
+    counts = P.favorite_like_counts(rating_lines, movie_lines)
+    if counts_output is not None:
+        with Output(spark, counts_output, replace) as out:
+            out.write_lines(_pairs(counts, "title", "like_count"), sort_by="_key")
     with Output(spark, output, replace) as out:
         out.write_parquet(rejects, REJECTS)
-        _write_like_groups(out, P.favorite_like_counts(rating_lines, movie_lines))
+        groups = O.titles_by_like_count(counts)
+        out.write_lines(_pairs(groups, "like_count", "titles"), sort_by="_key")
     return read_groups(spark, output)
 
 

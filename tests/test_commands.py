@@ -101,9 +101,14 @@ def test_movie_titles_as_coded_lists_every_catalog_id(spark, inputs):
 
 def test_favorites_report_and_duplicate_titles(spark, inputs):
     out = os.path.join(inputs["dir"], "report")
-    commands.favorites_report(spark, inputs["ratings"], inputs["movies"], out)
+    counts = os.path.join(inputs["dir"], "report-counts")
+    commands.favorites_report(spark, inputs["ratings"], inputs["movies"], out, counts_output=counts)
     assert _text(out) == ["1\tBlue Hour", "2\tAmber Road"]
-    assert _text(os.path.join(out, "_counts")) == ["Amber Road\t2", "Blue Hour\t1"]
+    assert _text(counts) == ["Amber Road\t2", "Blue Hour\t1"]
+    bare = os.path.join(inputs["dir"], "report-bare")
+    commands.favorites_report(spark, inputs["ratings"], inputs["movies"], bare)
+    assert _text(bare) == _text(out)
+    assert not os.path.exists(os.path.join(bare, "_counts"))
     reasons = {r["dataset"] for r in spark.read.parquet(os.path.join(out, "_rejects")).collect()}
     assert reasons == {"ratings", "movies"}
     dup = os.path.join(inputs["dir"], "dups")
