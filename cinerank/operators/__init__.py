@@ -13,8 +13,8 @@ from cinerank.operators.likes import (
     like_counts,
     titles_by_like_count,
     top_liked,
-    with_positions,
 )
+from cinerank.operators.ordering import order_by_key, with_positions
 from cinerank.operators.titles import (
     favorite_titles,
     likes_per_movie,
@@ -32,6 +32,7 @@ __all__ = [
     "favorites_with_rating",
     "like_count_histogram",
     "like_counts",
+    "order_by_key",
     "likes_per_movie",
     "repeated_movie_ids",
     "rerated_movies",

@@ -43,30 +43,3 @@ def top_liked(counts: DataFrame, n: int = 10) -> DataFrame:
     top = counts.orderBy(F.col("like_count").desc(), F.col("title").asc()).limit(n)
     w = Window.orderBy(F.col("like_count").desc(), F.col("title").asc())
     return top.select(F.row_number().over(w).cast("long").alias("rank"), "title", "like_count")
-
-
-def with_positions(df: DataFrame, key: str, position: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in ascending ``key`` order.
-
-    ``key`` must be unique. The rows are range-partitioned and sorted, each
-    row gets its index within its sorted partition, and a per-partition
-    offset (the row counts of all earlier partitions) is added. Only the
-    per-partition counts, one row per partition, are combined on one task,
-    so no single task ever holds the data.
-    """
-    part, local = "_part", "_local"
-    ordered = (
-        df.orderBy(F.col(key).asc())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn(part, F.shiftright(F.col("_mid"), 33))
-        .withColumn(local, F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .drop("_mid")
-    )
-    sizes = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(part, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    return (
-        ordered.join(F.broadcast(offsets), part)
-        .withColumn(position, (F.col("_start") + F.col(local) + 1).cast("long"))
-        .drop(part, local, "_start")
-    )

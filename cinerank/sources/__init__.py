@@ -1,6 +1,12 @@
 """Sources and sinks: line tables in, typed rows out, text files written."""
 
-from cinerank.sources.catalog import classify_movies, clean_movies, rejected_movies
+from cinerank.sources.catalog import (
+    classify_movies,
+    clean_movies,
+    filter_quotes,
+    rejected_movies,
+)
+from cinerank.sources.catalog import drop_headers as drop_movie_headers
 from cinerank.sources.handoff import (
     dropped_lines,
     read_favorites,
@@ -8,16 +14,20 @@ from cinerank.sources.handoff import (
     read_user_titles,
 )
 from cinerank.sources.lines import distinct_source_lines, load, read_lines, read_text
+from cinerank.sources.rejects import rejected_rows
 from cinerank.sources.text import read_text_lines
+from cinerank.sources.ratings import drop_headers as drop_rating_headers
 from cinerank.sources.ratings import (
     accepted_ratings,
     classify_ratings,
     clean_ratings,
     rating_outcomes,
     rating_values,
+    read_ratings,
     rejected_ratings,
 )
 
+
 __all__ = [
     "accepted_ratings",
     "classify_movies",
@@ -25,6 +35,9 @@ __all__ = [
     "clean_movies",
     "clean_ratings",
     "distinct_source_lines",
+    "drop_movie_headers",
+    "drop_rating_headers",
+    "filter_quotes",
     "dropped_lines",
     "load",
     "rating_outcomes",
@@ -32,9 +45,11 @@ __all__ = [
     "read_favorites",
     "read_like_counts",
     "read_lines",
+    "read_ratings",
     "read_text",
     "read_text_lines",
     "read_user_titles",
     "rejected_movies",
     "rejected_ratings",
+    "rejected_rows",
 ]

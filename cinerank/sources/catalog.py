@@ -113,6 +113,29 @@ def classify_movies(lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame:
     return observe_outcomes(classified, f"{S.MOVIES}_{quoting}", accepted)
 
 
+def drop_headers(lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame:
+    """Catalog lines without the header lines (first field exactly ``movieId``)."""
+    return (
+        classify_movies(lines, quoting)
+        .where(F.col("outcome") != F.lit(S.HEADER))
+        .select(*lines.columns)
+    )
+
+
+def filter_quotes(lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame:
+    """Catalog lines that pass the quote check of ``quoting``.
+
+    Standard reading keeps lines with an even number of double quotes; the
+    legacy check drops a line with a quote whose quote-split piece count is
+    odd, which keeps unclosed quotes and drops correctly quoted titles.
+    """
+    return (
+        classify_movies(lines, quoting)
+        .where(F.col("outcome") != F.lit(S.BAD_QUOTES))
+        .select(*lines.columns)
+    )
+
+
 def clean_movies(lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame:
     """``file, offset, movie_id, title, genres``, one row per accepted line.
 

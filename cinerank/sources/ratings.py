@@ -27,6 +27,27 @@ from cinerank.functions.text import field, fields, is_decimal_or_nan, is_int64,
 from cinerank.sources.lines import distinct_source_lines, observe_outcomes
 
 
+def read_ratings(lines: DataFrame) -> DataFrame:
+    """Rating lines with their raw positional fields ``user_raw, movie_raw, rating_raw``.
+
+    Fields are taken by position after splitting at commas (empty trailing
+    fields dropped); a missing field is NULL. Nothing is parsed or checked.
+    """
+    parts = fields(F.col("line"), ",")
+    return lines.select(
+        "*",
+        field(parts, 0).alias("user_raw"),
+        field(parts, 1).alias("movie_raw"),
+        field(parts, 2).alias("rating_raw"),
+    )
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """Rating lines without the header lines (first field exactly ``userId``)."""
+    first = field(fields(F.col("line"), ","), 0)
+    return lines.where(~first.eqNullSafe(F.lit(S.RATINGS_HEADER)))
+
+
 def rating_outcome(parts: Column) -> Column:
     """Outcome of one rating line given its comma-separated ``parts``."""
     user, movie, rating = field(parts, 0), field(parts, 1), field(parts, 2)
