@@ -57,7 +57,7 @@ def observe_outcomes(df: DataFrame, dataset: str, ok: Column) -> DataFrame:
     name starting with ``dataset`` each time the plan runs. The metrics node
     also keeps later filters on the classification above it: without it the
     optimizer would push such a filter below the projection and evaluate the
-    tokenization once per reference instead of once per line.
+    tokenization once for every use of a field instead of once per line.
     """
     name = f"{dataset}_outcomes_{next(_metric_ids)}"
     return df.observe(

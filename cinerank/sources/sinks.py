@@ -22,7 +22,8 @@ class OutputExistsError(FileExistsError):
     """The destination of a write already exists and replacing was not asked for."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def filesystem_path(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -30,7 +31,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = filesystem_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -87,14 +88,14 @@ class Output:
     def __exit__(self, exc_type, exc, tb):
         if exc_type is not None:
             return False
-        fs, dest = _hadoop_path(self.spark, self.path)
-        _, staged = _hadoop_path(self.spark, self.staging)
+        fs, dest = filesystem_path(self.spark, self.path)
+        _, staged = filesystem_path(self.spark, self.staging)
         if not fs.exists(staged):
             fs.mkdirs(staged)
         if fs.exists(dest):
             if not self.replace:
                 raise OutputExistsError(f"output location appeared during the run: {self.path}")
-            _, aside = _hadoop_path(self.spark, f"{self.path}.replaced-{int(time.time() * 1000)}")
+            _, aside = filesystem_path(self.spark, f"{self.path}.replaced-{int(time.time() * 1000)}")
             if not fs.rename(dest, aside):
                 raise OSError(f"could not move the previous output aside: {self.path}")
         if not fs.rename(staged, dest):
