@@ -26,9 +26,18 @@ UNSIGNED_DIGITS = "^[0-9]+\\z"
 DECIMAL_NUMBER = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
 
 
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
 def strip(c: Column) -> Column:
-    """Remove characters up to U+0020 from both ends of ``c``."""
-    return F.btrim(c, F.lit(CONTROL_AND_SPACE))
+    """Remove characters up to U+0020 from both ends of ``c``.
+
+    Most values have nothing to trim, and trimming by a character set is
+    far slower than looking at the two end characters, so the trim runs only
+    when an end character is U+0020 or below.
+    """
+    padded = (F.ascii(c) <= 32) | (F.ascii(F.substring(c, -1, 1)) <= 32)
+    return F.when(padded, F.btrim(c, F.lit(CONTROL_AND_SPACE))).otherwise(c)
 
 
 def fields(c: Column, separator: str) -> Column:
@@ -39,7 +48,13 @@ def fields(c: Column, separator: str) -> Column:
     A line made only of separators gives one empty field.
     """
     trailing = f"(?:{separator})+\\z"
-    return F.split(F.regexp_replace(c, trailing, ""), separator, -1)
+    if len(separator) == 1 and separator not in _REGEX_META:
+        # A plain one-character separator: only lines that end with it pay
+        # for the regex that removes the trailing run.
+        c = F.when(c.endswith(separator), F.regexp_replace(c, trailing, "")).otherwise(c)
+    else:
+        c = F.regexp_replace(c, trailing, "")
+    return F.split(c, separator, -1)
 
 
 def field(parts: Column, index: int) -> Column:

@@ -48,18 +48,24 @@ def drop_headers(lines: DataFrame) -> DataFrame:
     return lines.where(~first.eqNullSafe(F.lit(S.RATINGS_HEADER)))
 
 
-def rating_outcome(parts: Column) -> Column:
-    """Outcome of one rating line given its comma-separated ``parts``."""
-    user, movie, rating = field(parts, 0), field(parts, 1), field(parts, 2)
+def rating_outcome(parts: Column, movie: Column | None = None, rating: Column | None = None) -> Column:
+    """Outcome of one rating line given its comma-separated ``parts``.
+
+    ``movie`` and ``rating`` are the trimmed second and third fields; pass
+    them as columns computed once, since every reference evaluates them again.
+    """
+    user = field(parts, 0)
+    movie = strip(field(parts, 1)) if movie is None else movie
+    rating = strip(field(parts, 2)) if rating is None else rating
     return (
         F.when(user == F.lit(S.RATINGS_HEADER), F.lit(S.HEADER))
         .when(~is_int64(user), F.lit(S.BAD_USER_ID))
         .when(
-            (F.size(parts) < 3) | (movie == F.lit("")) | (rating == F.lit("")),
+            (F.size(parts) < 3) | (field(parts, 1) == F.lit("")) | (field(parts, 2) == F.lit("")),
             F.lit(S.MISSING_FIELD),
         )
-        .when(~is_int64(strip(movie)), F.lit(S.BAD_MOVIE_ID))
-        .when(~is_decimal_or_nan(strip(rating)), F.lit(S.BAD_RATING))
+        .when(~is_int64(movie), F.lit(S.BAD_MOVIE_ID))
+        .when(~is_decimal_or_nan(rating), F.lit(S.BAD_RATING))
         .otherwise(F.lit(S.ACCEPTED))
     )
 
@@ -68,19 +74,23 @@ def classify_ratings(lines: DataFrame) -> DataFrame:
     """Add ``outcome``, ``user_id``, ``movie_id`` and ``rating`` to rating lines.
 
     The typed values are set only for accepted lines. All input columns are
-    kept, so ``file``, ``offset``, ``line`` and ``landed`` pass through.
+    kept, so ``file``, ``offset``, ``line`` and ``landed`` pass through. The
+    split and the trimmed fields are projected once, below the rules that
+    read them several times each.
     """
-    parts = "_parts"
-    with_parts = lines.withColumn(parts, fields(F.col("line"), ","))
-    p = F.col(parts)
-    outcome = rating_outcome(p)
+    p, movie, rating = F.col("_parts"), F.col("_movie"), F.col("_rating")
+    tokens = (
+        lines.withColumn("_parts", fields(F.col("line"), ","))
+        .withColumn("_movie", strip(field(p, 1)))
+        .withColumn("_rating", strip(field(p, 2)))
+    )
     accepted = F.col("outcome") == F.lit(S.ACCEPTED)
     classified = (
-        with_parts.withColumn("outcome", outcome)
+        tokens.withColumn("outcome", rating_outcome(p, movie, rating))
         .withColumn("user_id", F.when(accepted, field(p, 0).try_cast("long")))
-        .withColumn("movie_id", F.when(accepted, strip(field(p, 1)).try_cast("long")))
-        .withColumn("rating", F.when(accepted, strip(field(p, 2)).try_cast("double")))
-        .drop(parts)
+        .withColumn("movie_id", F.when(accepted, movie.try_cast("long")))
+        .withColumn("rating", F.when(accepted, rating.try_cast("double")))
+        .drop("_parts", "_movie", "_rating")
     )
     return observe_outcomes(classified, S.RATINGS, accepted)
 
