@@ -9,7 +9,6 @@ result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerank import operators as O
 from cinerank import schemas as S

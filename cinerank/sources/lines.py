@@ -16,8 +16,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank import schemas
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet line table ``name`` under ``data_dir``."""
@@ -102,5 +100,4 @@ __all__ = [
     "read_lines",
     "read_text",
     "table_path",
-    "schemas",
 ]

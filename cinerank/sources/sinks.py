@@ -76,10 +76,12 @@ class Output:
         With ``sort_by`` the rows are range-partitioned and sorted on that
         column, so part files taken in name order hold the lines in order.
         """
-        (col,) = [c for c in lines.columns if c != sort_by] or lines.columns
+        text_columns = [c for c in lines.columns if c != sort_by]
+        if len(text_columns) != 1:
+            raise ValueError(f"expected one text column besides the sort key, got {text_columns}")
         if sort_by is not None:
             lines = lines.orderBy(sort_by)
-        lines.select(col).write.mode("append").text(self._target(sub))
+        lines.select(text_columns[0]).write.mode("append").text(self._target(sub))
 
     def write_parquet(self, df: DataFrame, sub: str | None = None):
         """Write ``df`` as Parquet."""
