@@ -52,9 +52,7 @@ def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines with load copies removed: one row per (file, offset)."""
-    return R.distinct_source_lines(_ratings(spark, data_dir)).select(
-        "file", "offset", "line", "landed"
-    )
+    return R.distinct_lines(_ratings(spark, data_dir).select("file", "offset", "line", "landed"))
 
 
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,13 @@ from cinerank.sources.handoff import (
     read_like_counts,
     read_user_titles,
 )
-from cinerank.sources.lines import distinct_source_lines, load, read_lines, read_text
+from cinerank.sources.lines import (
+    distinct_lines,
+    distinct_source_lines,
+    load,
+    read_lines,
+    read_text,
+)
 from cinerank.sources.rejects import rejected_rows
 from cinerank.sources.text import read_text_lines
 from cinerank.sources.ratings import drop_headers as drop_rating_headers
@@ -34,6 +40,7 @@ __all__ = [
     "classify_ratings",
     "clean_movies",
     "clean_ratings",
+    "distinct_lines",
     "distinct_source_lines",
     "drop_movie_headers",
     "drop_rating_headers",

@@ -81,6 +81,20 @@ def distinct_source_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file", "offset"])
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Keep one row per source line of rows that carry text.
+
+    Rows sharing a ``(file, offset)`` are whole-row copies, so dropping exact
+    duplicates keeps one row per source line. Grouping on every column keeps
+    the aggregation hash-based even with string columns (keeping the first
+    string of a group would need a sort-based one), and a hash partitioning
+    on ``(file, offset)`` from an earlier step is reused. Use
+    :func:`distinct_source_lines` for typed rows, where floating-point keys
+    would otherwise be normalized.
+    """
+    return lines.distinct()
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Read text files written by the sinks back as ``file, line`` rows.
 
@@ -93,6 +107,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
+    "distinct_lines",
     "distinct_source_lines",
     "load",
     "observe_outcomes",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas as S
 from cinerank.functions.text import field, fields, is_decimal_or_nan, is_int64, strip
-from cinerank.sources.lines import distinct_source_lines, observe_outcomes
+from cinerank.sources.lines import distinct_lines, distinct_source_lines, observe_outcomes
 
 
 def read_ratings(lines: DataFrame) -> DataFrame:
@@ -142,10 +142,10 @@ def rejected_ratings(lines: DataFrame) -> DataFrame:
         .where(~F.col("outcome").isin(S.ACCEPTED, S.HEADER))
         .select("file", "offset", "line", F.col("outcome").alias("reason"))
     )
-    return distinct_source_lines(rejected)
+    return distinct_lines(rejected)
 
 
 def rating_outcomes(lines: DataFrame) -> DataFrame:
     """``file, offset, outcome`` (plus ``landed`` when present), one row per source line."""
     keep = ["file", "offset", "outcome"] + (["landed"] if "landed" in lines.columns else [])
-    return distinct_source_lines(classify_ratings(lines).select(*keep))
+    return distinct_lines(classify_ratings(lines).select(*keep))
