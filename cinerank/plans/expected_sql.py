@@ -210,7 +210,9 @@ REJECTED_RATINGS = (
     _R + "SELECT file, \"offset\", line, outcome AS reason FROM r_class "
     "WHERE outcome NOT IN ('header', 'accepted')"
 )
-DISTINCT_RATING_LINES = _R + "SELECT file, \"offset\", line, landed FROM r_src"
+DISTINCT_RATING_LINES = (
+    _R + "SELECT file, \"offset\", line, landed AT TIME ZONE 'UTC' AS landed FROM r_src"
+)
 HIGHEST_RATED = _R + "SELECT user_id, movie_id FROM favorites"
 FAVORITE_TEXT_LINES = (
     _R + "SELECT CAST(user_id AS VARCHAR) || chr(9) || coalesce(CAST(movie_id AS VARCHAR), '') "
@@ -231,7 +233,7 @@ RERATED_MOVIES = _R + """
 SELECT user_id, movie_id, count(*) AS lines, list_sort(list(DISTINCT rating)) AS ratings
 FROM ratings GROUP BY user_id, movie_id HAVING count(DISTINCT rating) >= 2"""
 FILE_LINE_ACCOUNTING = _R + """
-SELECT file, max(landed) AS landed, count(*) AS lines,
+SELECT file, max(landed) AT TIME ZONE 'UTC' AS landed, count(*) AS lines,
        count(*) FILTER (WHERE outcome = 'header') AS headers,
        count(*) FILTER (WHERE outcome = 'accepted') AS accepted,
        count(*) FILTER (WHERE outcome NOT IN ('header', 'accepted')) AS rejected
