@@ -137,3 +137,14 @@ def test_cli_runs_a_command_on_text_exports(spark, inputs):
     assert cli.main(["highestRated", exports, out, "--text"]) == 0
     assert _text(out) == ["2\t10", "3\t20", "6\t", "10\t40"]
     assert cli.main(["highestRated", exports, out, "--text"]) == 1
+
+
+def test_write_pairs_orders_keys_and_writes_nothing_for_null(spark, scratch_dir):
+    from cinerank.sources.sinks import write_pairs
+
+    df = spark.createDataFrame([(10, "b"), (2, None), (-1, "a\tb")], "k long, v string")
+    out = os.path.join(scratch_dir, "pairs")
+    write_pairs(spark, df, out, "k", "v")
+    assert _text(out) == ["-1\ta\tb", "2\t", "10\tb"]
+    with pytest.raises(OutputExistsError):
+        write_pairs(spark, df, out, "k", "v")
