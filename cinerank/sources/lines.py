@@ -30,21 +30,34 @@ def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame
 
     The scan is lazy: later projections prune the columns that are read and
     filters are pushed into the Parquet reader. With ``spread`` an input that
-    scans into fewer partitions than the session has cores (a small table
-    stored as one row group, say) is hash-partitioned on ``(file, offset)``
-    so that tokenizing its lines uses every core; the later removal of load
-    copies reuses that partitioning. Large inputs already split into many
-    partitions are left as they are, so this never adds a shuffle at scale.
+    scans into fewer partitions than the session has cores (a table stored
+    as one row group, say) is hash-partitioned on ``(file, offset)`` so that
+    tokenizing its lines uses every core; the later removal of load copies
+    reuses that partitioning. Inputs that already split into many partitions,
+    and inputs too small for the shuffle to pay off, are left as they are, so
+    this never adds a shuffle at scale.
     """
     df = spark.read.parquet(path)
-    return spread_lines(df) if spread else df
+    return spread_lines(df, path) if spread else df
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
+# Below this many bytes of Parquet, tokenizing on one core is cheaper than
+# a shuffle that spreads the lines.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread_lines(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Repartition ``lines`` on ``(file, offset)`` when it has too few partitions."""
-    target = lines.sparkSession.sparkContext.defaultParallelism
+    spark = lines.sparkSession
+    target = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= target:
         return lines
+    if path is not None:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.getContentSummary(hadoop_path).getLength() < SPREAD_MIN_BYTES:
+            return lines
     return lines.repartition(target, "file", "offset")
 
 

@@ -33,12 +33,18 @@ def test_rating_scan_reads_only_the_line(spark):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def test_small_inputs_are_spread_over_all_cores(spark):
-    path = R.lines.table_path(data_dir(), "rating_lines")
+def test_under_partitioned_inputs_are_spread_over_all_cores(spark):
+    # One row group of more than a megabyte: worth spreading before tokenizing.
+    path = R.lines.table_path(data_dir("odd"), "rating_lines")
     lines = R.read_lines(spark, path)
     assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
 
+def test_tiny_inputs_are_read_as_they_are(spark):
+    path = R.lines.table_path(data_dir(), "count_lines")
+    assert R.read_lines(spark, path).rdd.getNumPartitions() == 1
+
+
 @pytest.mark.parametrize("name", ["highest_rated", "favorites_report", "tied_favorites",
                                   "favorites_with_rating", "clean_ratings"])
 def test_rating_lines_are_tokenized_once(spark, name):
