@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep favorites, like groups and rejects current."""
 
 from cinerank.streaming.ratings import (
+    catalog_titles,
     current_favorites,
     current_like_counts,
     current_like_groups,
@@ -12,6 +13,7 @@ from cinerank.streaming.ratings import (
 )
 
 __all__ = [
+    "catalog_titles",
     "current_favorites",
     "current_like_counts",
     "current_like_groups",
