@@ -148,3 +148,21 @@ def test_write_pairs_orders_keys_and_writes_nothing_for_null(spark, scratch_dir)
     assert _text(out) == ["-1\ta\tb", "2\t", "10\tb"]
     with pytest.raises(OutputExistsError):
         write_pairs(spark, df, out, "k", "v")
+
+
+def test_the_three_commands_chained_on_text_files(spark, scratch_dir):
+    exports = os.path.join(scratch_dir, "exports")
+    for name, lines in (("ratings", RATINGS), ("movies", MOVIES)):
+        os.makedirs(os.path.join(exports, name))
+        with open(os.path.join(exports, name, f"{name}.csv"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    favorites = os.path.join(scratch_dir, "step1")
+    joined = os.path.join(scratch_dir, "step2")
+    groups = os.path.join(scratch_dir, "step3")
+    assert cli.main(["highestRated", os.path.join(exports, "ratings"), favorites, "--text"]) == 0
+    assert cli.main(["joinOperation", favorites, os.path.join(exports, "movies"), joined,
+                     "--text"]) == 0
+    assert cli.main(["likeCount", joined, groups, "--text"]) == 0
+    # User 6 has no favorite, so its line "6\t" is dropped by the join step.
+    assert _text(joined) == ["2\tAmber Road", "3\tBlue Hour", "10\tAmber Road"]
+    assert _text(groups) == ["1\tBlue Hour", "2\tAmber Road"]
