@@ -10,7 +10,9 @@ Commands and their arguments (inputs are Parquet line tables)::
     duplicateTitles <movies> <output>
 
 ``--replace`` allows an existing output to be replaced (it is moved aside,
-never deleted); ``--text`` reads the inputs as raw text files instead. Exit status is 0 on success, 1 when the job fails and 2 for
+never deleted); ``--text`` reads the inputs as raw text files instead;
+``--quoting legacy`` reads the catalog of ``joinOperation``,
+``favoritesReport`` and ``duplicateTitles`` with the older quote rules. Exit status is 0 on success, 1 when the job fails and 2 for
 a usage error.
 """
 
@@ -32,21 +34,33 @@ COMMANDS = {
 }
 
 
+# Commands whose catalog reading can be chosen.
+QUOTED = {"joinOperation", "favoritesReport", "duplicateTitles"}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cinerank", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--replace", action="store_true", help="replace an existing output")
     parser.add_argument("--text", action="store_true", help="inputs are raw text files")
+    parser.add_argument("--quoting", choices=["standard", "legacy"], default=None,
+                        help="catalog reading for commands that read the catalog")
     args = parser.parse_args(argv)
     run, names = COMMANDS[args.command]
     if len(args.paths) != len(names):
         parser.print_usage(sys.stderr)
         print(f"{args.command} expects: {' '.join('<' + n + '>' for n in names)}", file=sys.stderr)
         return 2
+    options = {"replace": args.replace, "text": args.text}
+    if args.quoting is not None:
+        if args.command not in QUOTED:
+            print(f"--quoting does not apply to {args.command}", file=sys.stderr)
+            return 2
+        options["quoting"] = args.quoting
     spark = session.build(app_name=f"cinerank {args.command}")
     try:
-        run(spark, *args.paths, replace=args.replace, text=args.text)
+        run(spark, *args.paths, **options)
     except Exception as exc:
         print(f"{args.command} failed: {exc}", file=sys.stderr)
         return 1

@@ -88,18 +88,19 @@ def join_operation(
     output: str,
     replace: bool = False,
     text: bool = False,
+    quoting: str = S.STANDARD,
 ) -> DataFrame:
     """Exported favorites paired with their catalog titles.
 
-    Reads the favorites line table first, then the catalog; writes
-    ``user TAB title`` lines in ascending user order and the catalog's
+    Reads the favorites line table first, then the catalog with ``quoting``;
+    writes ``user TAB title`` lines in ascending user order and the catalog's
     rejected lines to ``_rejects``.
     """
     favorite_lines = read_input(spark, favorites, text)
     movie_lines = read_input(spark, movies, text)
     with Output(spark, output, replace) as out:
-        out.write_parquet(R.rejected_movies(movie_lines), REJECTS)
-        joined = P.join_operation(favorite_lines, movie_lines)
+        out.write_parquet(R.rejected_movies(movie_lines, quoting), REJECTS)
+        joined = P.join_operation(favorite_lines, movie_lines, quoting)
         out.write_lines(_pairs(joined, "user_id", "title"), sort_by="_key")
     return read_pairs(spark, output, "user_id", "title")
 
@@ -151,9 +152,11 @@ def favorites_report(
     replace: bool = False,
     text: bool = False,
     counts_output: str | None = None,
+    quoting: str = S.STANDARD,
 ) -> DataFrame:
     """The documented chain in one job: favorites, titles, like groups.
 
+    The catalog is read with ``quoting``.
     Writes the rejected rating and catalog lines to ``_rejects`` (with a
     ``dataset`` column) and the groups as ``count TAB titles`` lines in
     ascending count order. With ``counts_output`` the like counts per title
@@ -164,9 +167,11 @@ def favorites_report(
     rejects = (
         R.rejected_ratings(rating_lines)
         .withColumn("dataset", F.lit(S.RATINGS))
-        .unionByName(R.rejected_movies(movie_lines).withColumn("dataset", F.lit(S.MOVIES)))
+        .unionByName(
+            R.rejected_movies(movie_lines, quoting).withColumn("dataset", F.lit(S.MOVIES))
+        )
     )
-    counts = P.favorite_like_counts(rating_lines, movie_lines)
+    counts = P.favorite_like_counts(rating_lines, movie_lines, quoting)
     if counts_output is not None:
         with Output(spark, counts_output, replace) as out:
             out.write_lines(_pairs(counts, "title", "like_count"), sort_by="_key")
@@ -204,6 +209,7 @@ def favorite_file_report(
     join_output: str,
     output: str,
     replace: bool = False,
+    quoting: str = S.STANDARD,
 ) -> DataFrame:
     """The documented commands chained on exported favorites.
 
@@ -212,7 +218,7 @@ def favorite_file_report(
     ``output``. The written rows are split at their first tab only, since
     user ids hold no tab, so titles that contain a tab are counted intact.
     """
-    joined = join_operation(spark, favorites, movies, join_output, replace)
+    joined = join_operation(spark, favorites, movies, join_output, replace, quoting=quoting)
     with Output(spark, output, replace) as out:
         _write_like_groups(out, O.like_counts(joined))
     return read_groups(spark, output)

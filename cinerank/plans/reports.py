@@ -28,21 +28,28 @@ def movie_titles(movie_lines: DataFrame, quoting: str = S.STANDARD) -> DataFrame
     return O.titles_per_movie(R.clean_movies(movie_lines, quoting))
 
 
-def favorite_titles(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+def favorite_titles(
+    rating_lines: DataFrame, movie_lines: DataFrame, quoting: str = S.STANDARD
+) -> DataFrame:
     """``user_id, title``: each user's favorite with its catalog title."""
-    return O.favorite_titles(favorites(rating_lines), movie_titles(movie_lines))
+    return O.favorite_titles(favorites(rating_lines), movie_titles(movie_lines, quoting))
 
 
-def favorite_like_counts(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+def favorite_like_counts(
+    rating_lines: DataFrame, movie_lines: DataFrame, quoting: str = S.STANDARD
+) -> DataFrame:
     """``title, like_count``: how many users' favorite carries each title."""
-    return O.like_counts(favorite_titles(rating_lines, movie_lines))
+    return O.like_counts(favorite_titles(rating_lines, movie_lines, quoting))
 
 
 def favorites_report(
-    rating_lines: DataFrame, movie_lines: DataFrame, sep: str | None = " "
+    rating_lines: DataFrame,
+    movie_lines: DataFrame,
+    sep: str | None = " ",
+    quoting: str = S.STANDARD,
 ) -> DataFrame:
     """``like_count, titles``: titles grouped by how many users rate them highest."""
-    return O.titles_by_like_count(favorite_like_counts(rating_lines, movie_lines), sep)
+    return O.titles_by_like_count(favorite_like_counts(rating_lines, movie_lines, quoting), sep)
 
 
 def like_report(user_titles: DataFrame, sep: str | None = " ") -> DataFrame:
@@ -65,9 +72,11 @@ def duplicate_title_report(movie_lines: DataFrame, quoting: str = S.LEGACY) -> D
     return O.titles_by_like_count(duplicate_title_counts(movie_lines, quoting))
 
 
-def join_operation(favorite_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+def join_operation(
+    favorite_lines: DataFrame, movie_lines: DataFrame, quoting: str = S.STANDARD
+) -> DataFrame:
     """``user_id, title``: exported favorites paired with their catalog titles."""
-    return O.favorite_titles(R.read_favorites(favorite_lines), movie_titles(movie_lines))
+    return O.favorite_titles(R.read_favorites(favorite_lines), movie_titles(movie_lines, quoting))
 
 
 def favorite_file_report(favorite_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:

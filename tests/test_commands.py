@@ -118,6 +118,7 @@ def test_favorites_report_and_duplicate_titles(spark, inputs):
 
 def test_cli_usage_errors():
     assert cli.main(["highestRated", "only-one-path"]) == 2
+    assert cli.main(["highestRated", "in", "out", "--quoting", "legacy"]) == 2
 
 
 def test_like_count_reads_an_earlier_text_output(spark, inputs):
@@ -163,6 +164,14 @@ def test_the_three_commands_chained_on_text_files(spark, scratch_dir):
     assert cli.main(["joinOperation", favorites, os.path.join(exports, "movies"), joined,
                      "--text"]) == 0
     assert cli.main(["likeCount", joined, groups, "--text"]) == 0
+    legacy = os.path.join(scratch_dir, "step2-legacy")
+    assert cli.main(["joinOperation", favorites, os.path.join(exports, "movies"), legacy,
+                     "--text", "--quoting", "legacy"]) == 0
+    # Legacy quoting rejects the correctly quoted title of movie 30, which no
+    # favorite names here, so both readings give the same join.
+    assert _text(legacy) == _text(joined)
+    assert spark.read.parquet(os.path.join(legacy, "_rejects")).where(
+        "reason = 'bad_quotes'").count() == 1
     # User 6 has no favorite, so its line "6\t" is dropped by the join step.
     assert _text(joined) == ["2\tAmber Road", "3\tBlue Hour", "10\tAmber Road"]
     assert _text(groups) == ["1\tBlue Hour", "2\tAmber Road"]
