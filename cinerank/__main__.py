@@ -39,6 +39,7 @@ QUOTED = {"joinOperation", "favoritesReport", "duplicateTitles"}
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command from ``argv`` and return the process exit status."""
     parser = argparse.ArgumentParser(prog="cinerank", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("paths", nargs="+")

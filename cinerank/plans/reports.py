@@ -124,6 +124,7 @@ def file_line_accounting(rating_lines: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
 
     def n(cond):
+        """Number of lines meeting ``cond``."""
         return F.count(F.when(cond, F.lit(1)))
 
     return (
