@@ -46,18 +46,26 @@ def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame
 SPREAD_MIN_BYTES = 1 << 20
 
 
+def _size(spark: SparkSession, path: str) -> int:
+    # Bytes under ``path``, summed over glob matches; unknown sizes count as
+    # large, so an unreadable size never stops a needed spread.
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = fs.globStatus(pattern)
+    if matches is None:
+        return SPREAD_MIN_BYTES
+    return sum(fs.getContentSummary(m.getPath()).getLength() for m in matches)
+
+
 def spread_lines(lines: DataFrame, path: str | None = None) -> DataFrame:
     """Repartition ``lines`` on ``(file, offset)`` when it has too few partitions."""
     spark = lines.sparkSession
     target = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= target:
         return lines
-    if path is not None:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.getContentSummary(hadoop_path).getLength() < SPREAD_MIN_BYTES:
-            return lines
+    if path is not None and _size(spark, path) < SPREAD_MIN_BYTES:
+        return lines
     return lines.repartition(target, "file", "offset")
 
 

@@ -59,3 +59,10 @@ def test_rating_lines_are_tokenized_once(spark, name):
 def test_favorites_aggregate_combines_map_side(spark):
     plan = _plan(jobs.highest_rated(spark, data_dir()))
     assert "partial_min" in plan
+
+
+def test_glob_paths_are_read_and_sized(spark):
+    pattern = R.lines.table_path(data_dir("odd"), "rating_*")
+    lines = R.read_lines(spark, pattern)
+    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert lines.count() == R.load(spark, data_dir("odd"), "rating_lines").count()
