@@ -11,36 +11,36 @@ def order_by_key(df: DataFrame, key: str, single_file: bool = False) -> DataFram
 
     The rows are range-partitioned on ``key`` and sorted within each
     partition, so partitions taken in order (and the part files a write
-    produces) hold the rows in global order. ``single_file`` gathers the
-    sorted rows into one partition for one output file; use it only for
-    outputs known to be small.
+    produces) hold the rows in global order. ``single_file`` gathers the rows
+    into one sorted partition for one output file; use it only for outputs
+    known to be small.
     """
-    ordered = df.orderBy(F.col(key).asc())
-    return ordered.coalesce(1) if single_file else ordered
+    if single_file:
+        return df.repartition(1).sortWithinPartitions(F.col(key).asc())
+    return df.orderBy(F.col(key).asc())
 
 
 def with_positions(df: DataFrame, key: str, position: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in ascending ``key`` order.
-
-    ``key`` must be unique. The rows are range-partitioned and sorted, each
-    row gets its index within its sorted partition, and a per-partition
-    offset (the row counts of all earlier partitions) is added. Only the
-    per-partition counts, one row per partition, are combined on one task,
-    so no single task ever holds the data.
+    """Add the 1-based position of each row in ascending ``key`` order, nulls last.
+
+    ``key`` must be unique. The rows are range-partitioned and sorted once and
+    stored with their place within their partition, by a reliable checkpoint:
+    both the sizes of the partitions and the result are read from that one
+    copy, so they always fit each other. A position is the place plus the
+    sizes of all earlier partitions. Only those sizes, one row per partition,
+    are combined on one task.
     """
-    part, local = "_part", "_local"
-    ordered = (
-        df.orderBy(F.col(key).asc())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn(part, F.shiftright(F.col("_mid"), 33))
-        .withColumn(local, F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .drop("_mid")
-    )
-    sizes = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(part, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
+    place = "_place"
+    ordered = df.orderBy(F.col(key).asc_nulls_last()).withColumn(place, F.monotonically_increasing_id()).checkpoint()
+    # The identifier holds the partition above its low 33 bits.
+    part = F.shiftright(place, 33)
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    local = F.col(place).bitwiseAND(F.lit((1 << 33) - 1))
     return (
-        ordered.join(F.broadcast(offsets), part)
-        .withColumn(position, (F.col("_start") + F.col(local) + 1).cast("long"))
-        .drop(part, local, "_start")
+        ordered.withColumn("_part", part)
+        .join(starts, "_part")
+        .withColumn(position, F.col("_start") + local + 1)
+        .drop("_part", "_start", place)
     )
