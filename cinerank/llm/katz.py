@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ CLASSES = 1 << 16
 RARE, END = 0, 1
 END_HASH = np.uint64(0xE4D)
 
+# Texts whose questions travel together.
+TEXTS_AT_ONCE = 4_096
+
 # Counts above this aren't discounted.
 DISCOUNTED = 5
 
@@ -150,18 +154,36 @@ class Classes:
         return tuple(x.astype(np.int64) for x in divmod(pairs, np.uint64(len(self.counts))))
 
 
+def _level(counts: np.ndarray) -> np.ndarray:
+    return (np.log2(counts) * 16).astype(np.int64)
+
+
 def frequent_classes(words: DataFrame, classes: int) -> Classes:
-    """The classes of the most frequent tokens, and the probability of each by itself."""
-    def largest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classes of the most frequent tokens, and the probability of each by itself.
+
+    A class goes to each word that reaches the lowest level of counts, in
+    steps of a sixteenth of a doubling, that few enough words reach.
+    """
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            keys, counts = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int64)
-            first = np.lexsort((keys, -counts))[:classes]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(counts[first])], ["key", "n"])
+            found, n = np.unique(_level(_unpack(row)[1]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["level", "n"])
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            keys, counts = _unpack(row)
+            chosen = (_level(counts) >= lowest) | (keys == END_HASH)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(counts[chosen])], ["key", "n"])
 
     spectrum, types, tokens = _sums(words)
-    end = int(END_HASH)
-    found = words.select("keys", "counts").mapInArrow(largest, "key long, n long")
-    top = found.orderBy((F.col("key") == end).desc(), F.desc("n"), "key").limit(classes - 1).toPandas()
+    packed = words.select("keys", "counts")
+    lowest, room = 1 << 10, classes - 2
+    for level, n in sorted(packed.mapInArrow(levels, "level long, n long").groupBy("level").agg(F.sum("n")).collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = level
+    top = packed.mapInArrow(frequent, "key long, n long").toPandas().sort_values("key", key=lambda k: k != int(END_HASH), kind="stable")
     hashes = top["key"].to_numpy(np.int64).view(np.uint64) if len(top) else np.array([END_HASH])
     counts = np.zeros(classes, np.int64)
     counts[END : END + len(top)] = top["n"]
@@ -206,8 +228,9 @@ def weigh(model: Classes, words: DataFrame, pairs: DataFrame) -> None:
     model.weight = (1 - seen / model.followers) / np.maximum(1 - lower, 1e-12)
 
 
-_ASKED = "shard int, keys binary, texts binary, ids binary, sums binary"
-_ANSWER = "key long, n_tokens long, n_known long, base_score double, score double"
+_ASKED = "shard int, batch long, keys binary, texts binary, ids binary, sums binary"
+_ANSWER = "batch long, texts binary, ids binary, sums binary"
+_SUMS = "key long, n_tokens double, n_known double, base_score double, score double"
 
 
 def _ask(model: Classes, shards: int) -> Callable:
@@ -220,9 +243,7 @@ def _ask(model: Classes, shards: int) -> Callable:
     weight = np.log10(model.weight)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in arrow.pieces(batches, TEXTS_AT_ONCE):
             tokens, sizes = _tokens(batch)
             pairs = model.pairs(tokens, sizes)
             before, own = model.split(pairs)
@@ -232,45 +253,61 @@ def _ask(model: Classes, shards: int) -> Callable:
             ids = batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64)
             packed = np.stack([sizes, *sums]).astype(np.float64)
             keys, asking = np.concatenate([pairs, tokens[rare]]), np.concatenate([text, text[rare]])
+            name = xxhash.xxh3_64_intdigest(ids) >> 1
             for n, (shard, at) in enumerate(_deal(keys, shards)):
                 at = at[np.argsort(keys[at], kind="stable")]
-                row = [keys[at], asking[at], ids, packed if n == 0 else packed[:, :0]]
+                row = [keys[at], asking[at], *((ids, packed) if n == 0 else (ids[:0], packed[:0]))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in row)],
-                    ["shard", "keys", "texts", "ids", "sums"])
+                    [pa.array([shard], pa.int32()), pa.array([name], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in row)],
+                    ["shard", "batch", "keys", "texts", "ids", "sums"])
 
     return run
 
 
 def _answer(model: Classes) -> Callable:
-    def run(asked: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        tables = [_unpack(row) for row in words.to_dict("records")] or [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-        held, counts = (np.concatenate(x) for x in zip(*tables))
+    # What the tables hold changes the scores; a row for the pairs and one for the words asked for together.
+    def run(asked: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
+        parts = [_unpack(row) for row in tables.to_dict("records")] or [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        held, counts = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(held)
         held, counts = held[order], counts[order]
         out = []
         for row in asked.itertuples():
-            keys, text, ids = np.frombuffer(row.keys, np.uint64), np.frombuffer(row.texts, np.uint32), np.frombuffer(row.ids, np.int64)
-            at = np.minimum(np.searchsorted(held, keys), max(len(held) - 1, 0))
-            hit = held[at] == keys if len(held) else np.zeros(len(keys), bool)
-            keys, text, n = keys[hit], text[hit], counts[at[hit]] if len(held) else counts
+            if row.ids:
+                out.append((row.batch, b"", row.ids, row.sums))
+            keys, text = np.frombuffer(row.keys, np.uint64), np.frombuffer(row.texts, np.uint32)
+            at = np.searchsorted(held, keys)
+            hit = at < len(held)
+            hit[hit] = held[at[hit]] == keys[hit]
+            keys, text, n = keys[hit], text[hit], counts[at[hit]]
             word = keys >= WORD
-            score = np.empty(len(keys))
-            score[word] = np.log10(_kept(n[word], model.word_part) / max(model.tokens, 1) / model.unknown)
             first, second = model.split(keys[~word])
             seen = _kept(n[~word], model.pair_part) / model.followers[first]
-            score[~word] = np.log10(seen / model.weight[first] / model.probability[second])
-            base = np.where(word, np.log10((n + 0.5) / 0.5), 0.0)
-            sums = np.stack([np.zeros(len(ids)), *(np.bincount(text, x, len(ids)) for x in (word, base, score))])
-            if row.sums:
-                sums += np.frombuffer(row.sums).reshape(4, -1)
-            some = sums.any(axis=0)
-            out.append(pd.DataFrame(dict(zip(["key", "n_tokens", "n_known", "base_score", "score"], [ids[some], *sums[:, some]]))))
-        return pd.concat(out) if out else pd.DataFrame(columns=["key", "n_tokens", "n_known", "base_score", "score"])
+            pairs = [np.log10(seen / model.weight[first] / model.probability[second])]
+            alone = _kept(n[word], model.word_part) / max(model.tokens, 1)
+            words = [np.ones(word.sum()), np.log10((n[word] + 0.5) / 0.5), np.log10(alone / model.unknown)]
+            for own, values in ((text[~word], pairs), (text[word], words)):
+                some, place = np.unique(own, return_inverse=True)
+                if len(some):
+                    out.append((row.batch, some.tobytes(), b"", np.stack([np.bincount(place, x) for x in values]).tobytes()))
+        return pd.DataFrame(out, columns=["batch", "texts", "ids", "sums"])
 
     return run
 
 
+def _add_up(answers: pd.DataFrame) -> pd.DataFrame:
+    """The sums of the texts of one batch."""
+    asked = answers[answers["ids"].str.len() > 0]
+    ids = np.frombuffer(asked["ids"].iloc[0], np.int64)
+    sums = sum(np.frombuffer(s).reshape(4, -1) for s in asked["sums"])
+    for texts, changes in zip(answers["texts"], answers["sums"]):
+        if texts:
+            at = np.frombuffer(texts, np.uint32)
+            changes = np.frombuffer(changes).reshape(-1, len(at))
+            sums[4 - len(changes) :, at] += changes
+    return pd.DataFrame(dict(zip(["key", "n_tokens", "n_known", "base_score", "score"], [ids, *sums])))
+
+
 def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out",
           classes: int = CLASSES) -> DataFrame:
     """``key, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document.
@@ -291,8 +328,9 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: st
     weigh(model, words, pairs)
     asked = rows.select("key", "text").mapInArrow(_ask(model, shards), _ASKED)
     tables = words.select(F.col("shard").alias("at"), "keys", "counts").unionByName(pairs.select(F.col("shard").alias("at"), "keys", "counts"))
-    parts = asked.groupBy("shard").cogroup(tables.groupBy("at")).applyInPandas(_answer(model), _ANSWER)
-    sums = parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    answers = asked.groupBy("shard").cogroup(tables.groupBy("at")).applyInPandas(_answer(model), _ANSWER)
+    sums = answers.groupBy("batch").applyInPandas(_add_up, _SUMS).groupBy("key").agg(
+        *(F.sum(c).cast("long").alias(c) for c in ("n_tokens", "n_known")), *(F.sum(c).alias(c) for c in ("base_score", "score")))
     folds = rows.select("key", "held_out").distinct()
     return folds.join(sums, "key").select(
         F.col("key").alias(key), F.col("held_out").alias("held_out"), "n_tokens", "n_known",
