@@ -31,7 +31,7 @@ SPACE = "▁"  # stands for a space inside pieces
 UNKNOWN = " ⁇ "  # what an unknown id decodes to
 
 # Encoded stretches and checked neighbours a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 
 
