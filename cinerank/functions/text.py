@@ -48,6 +48,9 @@ def fields(c: Column, separator: str) -> Column:
     A line made only of separators gives one empty field.
     """
     trailing = f"(?:{separator})+\\z"
+    if separator == ASCII_WHITESPACE + "+":
+        # A regex would start anew at every run of spaces inside the line.
+        return F.split(F.rtrim(c, F.lit(" \t\n\x0b\f\r")), separator, -1)
     if len(separator) == 1 and separator not in _REGEX_META:
         # A plain one-character separator: only lines that end with it pay
         # for the regex that removes the trailing run.

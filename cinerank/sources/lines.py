@@ -16,6 +16,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank import schemas as S
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet line table ``name`` under ``data_dir``."""
@@ -25,48 +27,14 @@ def table_path(data_dir: str, name: str) -> str:
 _metric_ids = itertools.count()
 
 
-def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Read a Parquet line table.
+def read_lines(spark: SparkSession, path: str, landed: bool = False) -> DataFrame:
+    """Read a Parquet line table, with the ``landed`` column that rating exports have if asked.
 
-    The scan is lazy: later projections prune the columns that are read and
-    filters are pushed into the Parquet reader. With ``spread`` an input that
-    scans into fewer partitions than the session has cores (a table stored
-    as one row group, say) is hash-partitioned on ``(file, offset)`` so that
-    tokenizing its lines uses every core; the later removal of load copies
-    reuses that partitioning. Inputs that already split into many partitions,
-    and inputs too small for the shuffle to pay off, are left as they are, so
-    this never adds a shuffle at scale.
+    The schema is fixed, so no file is opened to find it. The scan is lazy:
+    later projections prune the columns that are read and filters are pushed
+    into the Parquet reader.
     """
-    df = spark.read.parquet(path)
-    return spread_lines(df, path) if spread else df
-
-
-# Below this many bytes of Parquet, tokenizing on one core is cheaper than
-# a shuffle that spreads the lines.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _size(spark: SparkSession, path: str) -> int:
-    # Bytes under ``path``, summed over glob matches; unknown sizes count as
-    # large, so an unreadable size never stops a needed spread.
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(path)
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    matches = fs.globStatus(pattern)
-    if matches is None:
-        return SPREAD_MIN_BYTES
-    return sum(fs.getContentSummary(m.getPath()).getLength() for m in matches)
-
-
-def spread_lines(lines: DataFrame, path: str | None = None) -> DataFrame:
-    """Repartition ``lines`` on ``(file, offset)`` when it has too few partitions."""
-    spark = lines.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    if path is not None and _size(spark, path) < SPREAD_MIN_BYTES:
-        return lines
-    return lines.repartition(target, "file", "offset")
+    return spark.read.schema(S.RATING_LINE_SCHEMA if landed else S.LINE_SCHEMA).parquet(path)
 
 
 def observe_outcomes(df: DataFrame, dataset: str, ok: Column) -> DataFrame:
@@ -88,7 +56,7 @@ def observe_outcomes(df: DataFrame, dataset: str, ok: Column) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the line table ``name`` stored under ``data_dir``."""
-    return read_lines(spark, table_path(data_dir, name))
+    return read_lines(spark, table_path(data_dir, name), landed=name == S.RATING_LINES)
 
 
 def distinct_source_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +100,6 @@ __all__ = [
     "distinct_source_lines",
     "load",
     "observe_outcomes",
-    "spread_lines",
     "read_lines",
     "read_text",
     "table_path",

@@ -59,8 +59,11 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
         self.replace = replace
-        parent, _, name = self.path.rpartition("/")
-        self.staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
+        # Qualified, so that a relative path is staged beside its destination.
+        fs, p = filesystem_path(spark, self.path)
+        full = fs.makeQualified(p)
+        parent = full.getParent().toString().rstrip("/")
+        self.staging = f"{parent}/.{full.getName()}.staging-{uuid.uuid4().hex}"
 
     def __enter__(self) -> "Output":
         if exists(self.spark, self.path) and not self.replace:

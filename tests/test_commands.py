@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from cinerank.sources import sinks
+
 import glob
 import os
 
@@ -175,3 +177,10 @@ def test_the_three_commands_chained_on_text_files(spark, scratch_dir):
     # User 6 has no favorite, so its line "6\t" is dropped by the join step.
     assert _text(joined) == ["2\tAmber Road", "3\tBlue Hour", "10\tAmber Road"]
     assert _text(groups) == ["1\tBlue Hour", "2\tAmber Road"]
+
+
+def test_relative_output_is_staged_beside_it(spark):
+    # The session's working folder holds both.
+    output = sinks.Output(spark, "out")
+    fs, here = sinks.filesystem_path(spark, ".")
+    assert output.staging.startswith(fs.makeQualified(here).toString().rstrip("/.") + "/.out.staging-")

@@ -26,23 +26,11 @@ def test_plan_has_no_python_or_cartesian_product(spark, name):
 
 
 def test_rating_scan_reads_only_the_line(spark):
-    # Without spreading (a large input already has many partitions) the
-    # favorites read nothing but the line text.
+    # Nothing but the line text is read, and no shuffle comes before parsing.
     path = R.lines.table_path(data_dir(), "rating_lines")
-    plan = _plan(P.favorites(R.read_lines(spark, path, spread=False)))
+    plan = _plan(P.favorites(R.read_lines(spark, path)))
     assert "ReadSchema: struct<line:string>" in plan
-
-
-def test_under_partitioned_inputs_are_spread_over_all_cores(spark):
-    # One row group of more than a megabyte: worth spreading before tokenizing.
-    path = R.lines.table_path(data_dir("odd"), "rating_lines")
-    lines = R.read_lines(spark, path)
-    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-
-
-def test_tiny_inputs_are_read_as_they_are(spark):
-    path = R.lines.table_path(data_dir(), "count_lines")
-    assert R.read_lines(spark, path).rdd.getNumPartitions() == 1
+    assert plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("name", ["highest_rated", "favorites_report", "tied_favorites",
@@ -61,8 +49,6 @@ def test_favorites_aggregate_combines_map_side(spark):
     assert "partial_min" in plan
 
 
-def test_glob_paths_are_read_and_sized(spark):
+def test_glob_paths_are_read(spark):
     pattern = R.lines.table_path(data_dir("odd"), "rating_*")
-    lines = R.read_lines(spark, pattern)
-    assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert lines.count() == R.load(spark, data_dir("odd"), "rating_lines").count()
+    assert R.read_lines(spark, pattern).count() == R.load(spark, data_dir("odd"), "rating_lines").count()
