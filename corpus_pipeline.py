@@ -22,8 +22,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that one with a smaller id also holds."""
-    return lines.deduplicate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without lines that one with a smaller id also holds; those left without a word go."""
+    kept = lines.deduplicate(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
