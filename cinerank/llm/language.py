@@ -9,7 +9,8 @@ there count the profile's full length.
 
 from __future__ import annotations
 
-import re
+import functools
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,39 +23,43 @@ from cinerank.llm import arrow
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
-LONGEST_GRAM = 3
 
-# Words whose n-grams a worker remembers.
-REMEMBERED = 300_000
+# Letters whose n-grams are counted at a time, which bounds a task's memory.
+AT_ONCE = 1 << 20
 
-_runs = re.compile(r"[^\W\d_]+").findall
+POINT_BITS = 21  # every code point fits
+SPACE = ord(" ")
 
 
-class _Grams(dict):
-    """Hashes of the n-grams of each word, with its ends marked."""
+@functools.cache
+def _letters() -> np.ndarray:
+    # For every code point, whether it is a letter.
+    return np.fromiter((chr(point).isalpha() for point in range(sys.maxunicode + 1)), bool)
 
-    def __missing__(self, word: str) -> np.ndarray:
-        marked = f" {''.join(c for c in word if c.isalpha())} "
-        grams = [
-            marked[i : i + n].encode()
-            for n in range(1, LONGEST_GRAM + 1)
-            for i in range(len(marked) - n + 1)
-            if marked[i : i + n] != " "
-        ]
-        value = arrow.hashes(grams if len(marked) > 2 else []).view(np.int64)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value
-        return value
 
-
-_grams = _Grams()
+def _marked(text: str) -> np.ndarray:
+    """The code points of the words in lower case, with one space before, between and after them."""
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = _letters()[points]
+    kept = letter.copy()
+    kept[:-1] |= letter[1:]
+    kept[-1] = True
+    return np.where(letter, points, np.uint32(SPACE))[kept]
 
 
 def _counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    words = _runs(text.lower())
-    found = np.concatenate([_grams[w] for w in words]) if words else np.empty(0, np.int64)
-    return np.unique(found, return_counts=True)
+    """The n-grams of one to three letters, each packed into an integer, and how often each occurs."""
+    points = _marked(text)
+    parts = []
+    for start in range(0, len(points), AT_ONCE):
+        one = points[start : start + AT_ONCE + 2].astype(np.int64)
+        two = one[:-1] << POINT_BITS | one[1:]
+        three = two[:-1] << POINT_BITS | one[2:]
+        first = one[:AT_ONCE]
+        # A space stands at the ends of an n-gram only.
+        found = np.concatenate([first[first != SPACE], two[:AT_ONCE], three[one[1:-1] != SPACE]])
+        parts.append(np.unique(found, return_counts=True))
+    return parts[0] if len(parts) == 1 else _summed(parts)
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +67,23 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return grams, np.bincount(place, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
 
 
+def _joined(texts: list[str]) -> Iterator[str]:
+    # Many texts as few, each of about AT_ONCE letters at most unless one text is longer.
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= AT_ONCE:
+            yield " ".join(held)
+            held, size = [], 0
+    yield " ".join(held)
+
+
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang, gram, rank``: the profile of every language in ``docs``.
 
     Counts cover the whole text of every row; rows without a language or a
-    text are left out. Equal counts rank by the n-gram's hash.
+    text are left out. Equal counts rank shorter n-grams first, then by code point.
     """
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
 
@@ -76,9 +93,9 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
             for part in arrow.pieces(iter([batch])):
                 own = defaultdict(list)
                 for name, value in zip(part.column("lang").to_pylist(), arrow.strings(part.column("text"))):
-                    own[name].append(_counts(value))
-                for name, parts in own.items():
-                    seen[name].append(_summed(parts))
+                    own[name].append(value)
+                for name, values in own.items():
+                    seen[name].append(_summed([_counts(text) for text in _joined(values)]))
             for name, parts in seen.items():
                 grams, n = _summed(parts)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(n)), pa.array(grams), pa.array(n)], ["lang", "gram", "n"])
@@ -103,7 +120,7 @@ class Profiles:
         grams, counts = _counts(text)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
-        own = grams[np.lexsort((grams, -counts))[:PROFILE_LENGTH]]
+        own = grams[np.argsort(-counts, kind="stable")[:PROFILE_LENGTH]]
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         ranks = np.where((self.grams[at] == own)[:, None], self.ranks[at], -1)
         off = np.where(ranks < 0, PROFILE_LENGTH, np.abs(ranks - np.arange(len(own))[:, None])).sum(axis=0)

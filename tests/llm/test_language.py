@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy and texts without a language."""
 
+from collections import Counter
+
 from conftest import data_dir
 
 from cinerank.llm import language, queries
@@ -25,3 +27,17 @@ def test_odd_texts(spark):
     assert kept.columns == odd.columns and kept.count() == 3
     none = language.learn(spark.createDataFrame([], "text string, lang string"))
     assert language.identify(odd, none).where("lang_pred != 'und' OR score != 0").collect() == []
+
+
+def test_ngrams_stay_within_words_across_pieces(monkeypatch):
+    text = "Ab, c1d  été\n"
+    expected = Counter()
+    for word in (" ab ", " c ", " d ", " été "):
+        expected.update(word[i : i + n] for n in (1, 2, 3) for i in range(len(word) - n + 1))
+    del expected[" "]
+    packed = {sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram))): n for gram, n in expected.items()}
+    for size in (1 << 20, 4, 1):
+        monkeypatch.setattr(language, "AT_ONCE", size)
+        grams, counts = language._counts(text)
+        assert dict(zip(grams.tolist(), counts.tolist())) == packed
+    assert not len(language._counts(" 12 ")[0])
