@@ -11,6 +11,7 @@ Commands and their arguments (inputs are Parquet line tables)::
 
 ``--replace`` allows an existing output to be replaced (it is moved aside,
 never deleted); ``--text`` reads the inputs as raw text files instead;
+``--counts <folder>`` has ``favoritesReport`` also save the likes per title there;
 ``--quoting legacy`` reads the catalog of ``joinOperation``,
 ``favoritesReport`` and ``duplicateTitles`` with the older quote rules. Exit status is 0 on success, 1 when the job fails and 2 for
 a usage error.
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--text", action="store_true", help="inputs are raw text files")
     parser.add_argument("--quoting", choices=["standard", "legacy"], default=None,
                         help="catalog reading for commands that read the catalog")
+    parser.add_argument("--counts", help="where favoritesReport saves the likes per title")
     args = parser.parse_args(argv)
     run, names = COMMANDS[args.command]
     if len(args.paths) != len(names):
@@ -59,6 +61,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"--quoting does not apply to {args.command}", file=sys.stderr)
             return 2
         options["quoting"] = args.quoting
+    if args.counts is not None:
+        if args.command != "favoritesReport":
+            print(f"--counts does not apply to {args.command}", file=sys.stderr)
+            return 2
+        options["counts_output"] = args.counts
     spark = session.build(app_name=f"cinerank {args.command}")
     try:
         run(spark, *args.paths, **options)

@@ -41,9 +41,14 @@ def _pairs(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _write_like_groups(out: Output, counts: DataFrame) -> None:
-    out.write_lines(_pairs(counts, "title", "like_count"), COUNTS, sort_by="_key")
-    groups = O.titles_by_like_count(counts)
-    out.write_lines(_pairs(groups, "like_count", "titles"), sort_by="_key")
+    # Kept for both outputs, so that the inputs are not read again for the groups.
+    counts = counts.persist()
+    try:
+        out.write_lines(_pairs(counts, "title", "like_count"), COUNTS, sort_by="_key")
+        groups = O.titles_by_like_count(counts)
+        out.write_lines(_pairs(groups, "like_count", "titles"), sort_by="_key")
+    finally:
+        counts.unpersist()
 
 
 def read_groups(spark: SparkSession, output: str) -> DataFrame:
@@ -171,14 +176,17 @@ def favorites_report(
             R.rejected_movies(movie_lines, quoting).withColumn("dataset", F.lit(S.MOVIES))
         )
     )
-    counts = P.favorite_like_counts(rating_lines, movie_lines, quoting)
-    if counts_output is not None:
-        with Output(spark, counts_output, replace) as out:
-            out.write_lines(_pairs(counts, "title", "like_count"), sort_by="_key")
-    with Output(spark, output, replace) as out:
-        out.write_parquet(rejects, REJECTS)
-        groups = O.titles_by_like_count(counts)
-        out.write_lines(_pairs(groups, "like_count", "titles"), sort_by="_key")
+    counts = P.favorite_like_counts(rating_lines, movie_lines, quoting).persist()
+    try:
+        if counts_output is not None:
+            with Output(spark, counts_output, replace) as out:
+                out.write_lines(_pairs(counts, "title", "like_count"), sort_by="_key")
+        with Output(spark, output, replace) as out:
+            out.write_parquet(rejects, REJECTS)
+            groups = O.titles_by_like_count(counts)
+            out.write_lines(_pairs(groups, "like_count", "titles"), sort_by="_key")
+    finally:
+        counts.unpersist()
     return read_groups(spark, output)
 
 
