@@ -4,6 +4,7 @@ from cinerank.operators.favorites import (
     eligible,
     favorite_per_user,
     favorites_with_rating,
+    late_ratings,
     rerated_movies,
     tied_favorites,
     users_without_favorite,
@@ -30,10 +31,11 @@ __all__ = [
     "favorite_per_user",
     "favorite_titles",
     "favorites_with_rating",
+    "late_ratings",
     "like_count_histogram",
     "like_counts",
-    "order_by_key",
     "likes_per_movie",
+    "order_by_key",
     "repeated_movie_ids",
     "rerated_movies",
     "shared_titles",

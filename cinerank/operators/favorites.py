@@ -17,7 +17,7 @@ optimizer into the line tokenization and run it twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -151,3 +151,27 @@ def rerated_movies(
             F.col(user_id).alias("user_id"), F.col(movie_id).alias("movie_id"), "lines", "ratings"
         )
     )
+
+
+def late_ratings(ratings: DataFrame, seconds: int = 30 * 86_400) -> DataFrame:
+    """``file, user_id, late_ratings, earliest, changes_favorite``: late data per file and user.
+
+    A rating is late if its own time ``rated_at`` (seconds since 1970) lies more
+    than ``seconds`` before its file ``landed``; one without a time never is.
+    ``changes_favorite`` tells whether the user's favorite would differ without
+    the row's ratings. A user's on-time ratings and each file's late ones are
+    first reduced to their best rating. Only leaving out the group with the very
+    best can change the favorite, and the next best group then decides it.
+    """
+    limit = F.ceil(F.unix_micros("landed") / 1_000_000) - seconds
+    late_file = F.when(F.col("rated_at") < limit, F.col("file"))
+    groups = ratings.where("user_id IS NOT NULL").groupBy("user_id", late_file.alias("file")).agg(
+        _best("rating", "movie_id").alias("_best"),
+        F.count(F.lit(1)).alias("late_ratings"),
+        F.min("rated_at").alias("earliest"),
+    )
+    order = Window.partitionBy("user_id").orderBy(F.col("_best").asc_nulls_last())
+    ranked = groups.withColumn("_place", F.row_number().over(order)).withColumn("_next", F.lead("_best").over(order))
+    changes = (F.col("_place") == 1) & ~F.col("_next.movie_id").eqNullSafe(F.col("_best.movie_id"))
+    return ranked.where("file IS NOT NULL").select(
+        "file", "user_id", "late_ratings", "earliest", changes.alias("changes_favorite"))

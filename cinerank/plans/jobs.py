@@ -264,6 +264,10 @@ def duplicate_title_report_standard(spark: SparkSession, data_dir: str) -> DataF
     return P.duplicate_title_report(_movies(spark, data_dir), S.STANDARD)
 
 
+def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings more than 30 days older than their file's landing, per file and user."""
+    return O.late_ratings(R.timed_ratings(_ratings(spark, data_dir)))
+
 
 # --- stateful ----------------------------------------------------------------
 

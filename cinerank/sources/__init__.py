@@ -31,6 +31,7 @@ from cinerank.sources.ratings import (
     rating_values,
     read_ratings,
     rejected_ratings,
+    timed_ratings,
 )
 
 
@@ -44,8 +45,8 @@ __all__ = [
     "distinct_source_lines",
     "drop_movie_headers",
     "drop_rating_headers",
-    "filter_quotes",
     "dropped_lines",
+    "filter_quotes",
     "load",
     "rating_outcomes",
     "rating_values",
@@ -59,4 +60,5 @@ __all__ = [
     "rejected_movies",
     "rejected_ratings",
     "rejected_rows",
+    "timed_ratings",
 ]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank import schemas as S
-from cinerank.functions.text import field, fields, is_decimal_or_nan, is_int64, strip
+from cinerank.functions.text import field, fields, is_decimal_or_nan, is_int64, strip, to_int64
 from cinerank.sources.lines import distinct_lines, distinct_source_lines, observe_outcomes
 
 
@@ -131,6 +131,17 @@ def clean_ratings(lines: DataFrame) -> DataFrame:
     return distinct_source_lines(rating_values(lines)).where(F.col("user_id").isNotNull())
 
 
+def timed_ratings(lines: DataFrame) -> DataFrame:
+    """Typed values, ``landed`` and ``rated_at``, the rating's own time, one row per source line.
+
+    ``rated_at`` is the fourth field as seconds since 1970, NULL if it is no
+    integer. The other typed values are NULL unless the line is accepted.
+    """
+    rated_at = to_int64(strip(field(fields(F.col("line"), ","), 3)))
+    return distinct_source_lines(classify_ratings(lines).select(
+        "file", "offset", "landed", "user_id", "movie_id", "rating", rated_at.alias("rated_at")))
+
+
 def rejected_ratings(lines: DataFrame) -> DataFrame:
     """``file, offset, line, reason`` for every rejected source line.
 
