@@ -1,17 +1,21 @@
 """DataFrame-to-DataFrame operators over typed ratings, catalog and favorites."""
 
 from cinerank.operators.favorites import (
+    audit_favorites,
     eligible,
+    favorite_moves,
     favorite_per_user,
     favorites_with_rating,
     late_ratings,
     rerated_movies,
     tied_favorites,
+    top_rated,
     users_without_favorite,
 )
 from cinerank.operators.likes import (
     like_count_histogram,
     like_counts,
+    likes_per_genre,
     titles_by_like_count,
     top_liked,
 )
@@ -27,13 +31,16 @@ from cinerank.operators.titles import (
 )
 
 __all__ = [
+    "audit_favorites",
     "eligible",
+    "favorite_moves",
     "favorite_per_user",
     "favorite_titles",
     "favorites_with_rating",
     "late_ratings",
     "like_count_histogram",
     "like_counts",
+    "likes_per_genre",
     "likes_per_movie",
     "order_by_key",
     "repeated_movie_ids",
@@ -44,6 +51,7 @@ __all__ = [
     "titles_by_like_count",
     "titles_per_movie",
     "top_liked",
+    "top_rated",
     "unmatched_favorites",
     "users_without_favorite",
     "with_positions",

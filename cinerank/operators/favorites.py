@@ -91,13 +91,15 @@ def users_without_favorite(ratings: DataFrame, user_id: str = "user_id") -> Data
     )
 
 
-def tied_favorites(
+def top_rated(
     ratings: DataFrame,
     user_id: str = "user_id",
     movie_id: str = "movie_id",
     rating: str = "rating",
 ) -> DataFrame:
-    """``user_id, top_rating, movie_ids, tied`` for users with a tied top rating.
+    """``user_id, top_rating, movie_ids``: all movies that share a user's top rating, ascending.
+
+    The first of them is the user's favorite; ``movie_ids`` is NULL without one.
 
     Eligible ratings are first grouped per user and rating value into the
     set of movie ids, then each user keeps the set of the highest value. A
@@ -113,17 +115,71 @@ def tied_favorites(
     top = per_value.groupBy(user_id).agg(
         F.max_by(F.struct(F.col("_r").alias("r"), "movie_ids"), F.col("_r")).alias("_top")
     )
+    return top.select(
+        F.col(user_id).alias("user_id"),
+        F.col("_top.r").alias("top_rating"),
+        F.col("_top.movie_ids").alias("movie_ids"),
+    )
+
+
+def tied_favorites(
+    ratings: DataFrame,
+    user_id: str = "user_id",
+    movie_id: str = "movie_id",
+    rating: str = "rating",
+) -> DataFrame:
+    """``user_id, top_rating, movie_ids, tied`` for users with a tied top rating."""
     return (
-        top.select(
-            F.col(user_id).alias("user_id"),
-            F.col("_top.r").alias("top_rating"),
-            F.col("_top.movie_ids").alias("movie_ids"),
-        )
+        top_rated(ratings, user_id, movie_id, rating)
         .withColumn("tied", F.coalesce(F.size("movie_ids"), F.lit(0)).cast("long"))
         .where(F.col("tied") >= 2)
     )
 
 
+def audit_favorites(exported: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``user_id, exported, movie_id, verdict``: exported favorites against those of the ratings.
+
+    ``exported`` holds ``user_id, movie_id`` rows of an earlier system. The
+    verdict is the first that applies: ``not_exported``, ``conflicting``
+    (several exported movies), ``no_favorite`` (the ratings give none),
+    ``same``, ``tied`` (the exported movie has the same top rating, so only the
+    choice among equals differs) or ``different``.
+    """
+    given = exported.groupBy("user_id").agg(F.array_sort(F.collect_set("movie_id")).alias("exported"))
+    computed = top_rated(ratings).where("movie_ids IS NOT NULL").select("user_id", "movie_ids")
+    ids, only, movie = F.col("exported"), F.get("exported", F.lit(0)), F.get("movie_ids", F.lit(0))
+    verdict = (
+        F.when(F.size(ids) == 0, "not_exported")
+        .when(F.size(ids) > 1, "conflicting")
+        .when(movie.isNull(), "no_favorite")
+        .when(only == movie, "same")
+        .when(F.array_contains("movie_ids", only), "tied")
+        .otherwise("different")
+    )
+    return (
+        given.join(computed, "user_id", "full_outer")
+        .withColumn("exported", F.coalesce("exported", F.array().cast("array<bigint>")))
+        .select("user_id", "exported", movie.alias("movie_id"), verdict.alias("verdict"))
+    )
+
+
+def favorite_moves(ratings: DataFrame) -> DataFrame:
+    """``landed_date, user_id, previous_movie_id, movie_id``: favorites moved by each day's files.
+
+    Days are UTC dates of ``landed``. Ratings are first reduced to the best of
+    each user and day, so the running best looks at one short row per day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("landed") / 86_400).cast("int"))
+    daily = ratings.groupBy("user_id", day.alias("landed_date")).agg(
+        _best("rating", "movie_id").alias("_best"), _users("user_id"))
+    days = Window.partitionBy("user_id").orderBy("landed_date")
+    until = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = daily.where("_n > 0").withColumn("movie_id", F.min("_best").over(until)["movie_id"])
+    moves = after.withColumn("previous_movie_id", F.lag("movie_id").over(days))
+    return moves.where("NOT movie_id <=> previous_movie_id").select(
+        "landed_date", "user_id", "previous_movie_id", "movie_id")
+
+
 def rerated_movies(
     ratings: DataFrame,
     user_id: str = "user_id",

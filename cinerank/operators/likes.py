@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.text import sorted_join, sorted_list
+from cinerank.functions.text import sorted_join, sorted_list, strip
 
 
 def like_counts(likes: DataFrame, title: str = "title") -> DataFrame:
@@ -43,3 +43,29 @@ def top_liked(counts: DataFrame, n: int = 10) -> DataFrame:
     top = counts.orderBy(F.col("like_count").desc(), F.col("title").asc()).limit(n)
     w = Window.orderBy(F.col("like_count").desc(), F.col("title").asc())
     return top.select(F.row_number().over(w).cast("long").alias("rank"), "title", "like_count")
+
+
+def likes_per_genre(favorites: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
+    """``genre, movies, like_count, top_title`` for every genre of the catalog.
+
+    A movie has the genres of all its catalog rows, each once, and its likes
+    count in each of them. ``top_title`` is the title with the most likes within
+    the genre, the smallest among equals, NULL without likes. Favorites are
+    counted per movie first, so all later steps are of the catalog's size.
+    """
+    likes = favorites.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes"))
+    genres = (
+        movies.select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre"))
+        .select("movie_id", strip(F.col("genre")).alias("genre"))
+        .where("genre <> ''")
+        .distinct()
+    )
+    per_title = (
+        genres.join(titles, "movie_id")
+        .join(likes, "movie_id", "left")
+        .groupBy("genre", "title")
+        .agg(F.count(F.lit(1)).alias("movies"), F.coalesce(F.sum("likes"), F.lit(0)).alias("likes"))
+    )
+    liked = F.when(F.col("likes") > 0, F.struct((-F.col("likes")).alias("order"), "title"))
+    return per_title.groupBy("genre").agg(
+        F.sum("movies").alias("movies"), F.sum("likes").alias("like_count"), F.min(liked)["title"].alias("top_title"))

@@ -344,6 +344,62 @@ SELECT a.user_id, a.movie_id, o.movie_id AS previous_movie_id,
             ELSE 'changed' END AS change
 FROM favorites a LEFT JOIN old_favorites o USING (user_id)"""
 
+FAVORITES_WITHDRAWAL = _with(
+    RATING_CTES,
+    _rating_ctes("kept_", "WHERE file <> (SELECT file FROM rating_lines ORDER BY landed DESC, file DESC LIMIT 1)"),
+) + """
+SELECT a.user_id, a.movie_id AS previous_movie_id, k.movie_id,
+       CASE WHEN k.user_id IS NULL THEN 'removed'
+            WHEN a.movie_id IS NOT DISTINCT FROM k.movie_id THEN 'unchanged'
+            ELSE 'changed' END AS change
+FROM favorites a LEFT JOIN kept_favorites k USING (user_id)"""
+FAVORITES_AUDIT = _with(RATING_CTES, HANDOFF_CTES) + """,
+given AS (SELECT user_id, list_sort(list(DISTINCT movie_id)) AS ids FROM exported GROUP BY user_id),
+both_sides AS (
+  SELECT coalesce(g.user_id, f.user_id) AS user_id, coalesce(g.ids, []) AS ids, f.movie_id, f.top_rating
+  FROM given g FULL JOIN (SELECT * FROM favorites WHERE movie_id IS NOT NULL) f ON g.user_id = f.user_id
+)
+SELECT user_id, ids AS exported, movie_id,
+       CASE WHEN len(ids) = 0 THEN 'not_exported'
+            WHEN len(ids) > 1 THEN 'conflicting'
+            WHEN movie_id IS NULL THEN 'no_favorite'
+            WHEN ids[1] = movie_id THEN 'same'
+            WHEN (user_id, ids[1], top_rating) IN (SELECT (user_id, movie_id, rating) FROM ratings) THEN 'tied'
+            ELSE 'different' END AS verdict
+FROM both_sides"""
+FAVORITE_MOVES = _RM + """,
+dated AS (
+  SELECT r.*, CAST(s.landed AT TIME ZONE 'UTC' AS DATE) AS landed_date
+  FROM ratings r JOIN r_src s USING (file, "offset")
+),
+days AS (SELECT DISTINCT user_id, landed_date FROM dated),
+standing AS (
+  SELECT d.user_id, d.landed_date,
+    arg_min(r.movie_id, (-r.rating, r.movie_id)) FILTER (WHERE r.rating > 0 AND NOT isnan(r.rating)) AS movie_id
+  FROM days d JOIN dated r ON r.user_id = d.user_id AND r.landed_date <= d.landed_date
+  GROUP BY d.user_id, d.landed_date
+),
+moves AS (
+  SELECT *, lag(movie_id) OVER (PARTITION BY user_id ORDER BY landed_date) AS previous_movie_id FROM standing
+)
+SELECT landed_date, user_id, previous_movie_id, m.movie_id, p.title AS previous_title, t.title
+FROM moves m LEFT JOIN movie_titles p ON p.movie_id = previous_movie_id
+LEFT JOIN movie_titles t ON t.movie_id = m.movie_id
+WHERE m.movie_id IS DISTINCT FROM previous_movie_id"""
+GENRE_LIKE_REPORT = _RM + f""",
+genres AS (
+  SELECT DISTINCT movie_id, {_trim('piece')} AS genre
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS piece FROM movies)
+),
+likes AS (
+  SELECT genre, title, count(*) AS n
+  FROM genres JOIN movie_titles USING (movie_id) JOIN favorites USING (movie_id) GROUP BY genre, title
+)
+SELECT genre, count(*) AS movies,
+       CAST(coalesce((SELECT sum(n) FROM likes l WHERE l.genre = g.genre), 0) AS BIGINT) AS like_count,
+       (SELECT arg_min(title, (-n, title)) FROM likes l WHERE l.genre = g.genre) AS top_title
+FROM genres g WHERE genre <> '' GROUP BY genre"""
+
 # Job name -> statement.
 BY_JOB = {
     "clean_ratings": CLEAN_RATINGS,
@@ -387,4 +443,8 @@ BY_JOB = {
     "favorite_file_report": FAVORITE_FILE_REPORT,
     "tagged_union": TAGGED_UNION,
     "favorites_merge": FAVORITES_MERGE,
+    "favorites_withdrawal": FAVORITES_WITHDRAWAL,
+    "favorites_audit": FAVORITES_AUDIT,
+    "favorite_moves": FAVORITE_MOVES,
+    "genre_like_report": GENRE_LIKE_REPORT,
 }

@@ -269,9 +269,31 @@ def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.late_ratings(R.timed_ratings(_ratings(spark, data_dir)))
 
 
+def favorites_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported favorites checked against those computed from the ratings."""
+    return O.audit_favorites(
+        R.read_favorites(_favorites(spark, data_dir)), R.rating_values(_ratings(spark, data_dir))
+    )
+
+
+def favorite_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose favorite each day's landed files moved, with old and new title."""
+    return P.favorite_moves(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
+def genre_like_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' favorites per genre, with each genre's most liked title."""
+    return P.genre_like_report(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
 # --- stateful ----------------------------------------------------------------
 
 
 def favorites_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Favorites table from lines landed before 2026, upserted with the later ones."""
     return M.favorites_merge(spark, data_dir)
+
+
+def favorites_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorites table of all lines after the file that landed last is withdrawn."""
+    return M.favorites_withdrawal(spark, data_dir)

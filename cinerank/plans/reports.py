@@ -42,6 +42,21 @@ def favorite_like_counts(
     return O.like_counts(favorite_titles(rating_lines, movie_lines, quoting))
 
 
+def genre_like_report(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+    """``genre, movies, like_count, top_title``: users' favorites counted per genre."""
+    movies = R.clean_movies(movie_lines)
+    return O.likes_per_genre(favorites(rating_lines), movies, O.titles_per_movie(movies))
+
+
+def favorite_moves(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+    """Favorites moved by each day's files, with the movies' old and new titles."""
+    titles = movie_titles(movie_lines)
+    earlier = titles.select(F.col("movie_id").alias("previous_movie_id"), F.col("title").alias("previous_title"))
+    moves = O.favorite_moves(R.classify_ratings(rating_lines).select("landed", "user_id", "movie_id", "rating"))
+    return moves.join(earlier, "previous_movie_id", "left").join(titles, "movie_id", "left").select(
+        "landed_date", "user_id", "previous_movie_id", "movie_id", "previous_title", "title")
+
+
 def favorites_report(
     rating_lines: DataFrame,
     movie_lines: DataFrame,

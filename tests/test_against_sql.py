@@ -56,7 +56,8 @@ def test_job_matches_sql(spark, small, name):
 # Jobs whose inputs in the odd data set carry whole-row copies, repeated keys
 # and NULL-prone edge cases.
 ODD_JOBS = ["clean_ratings", "rejected_ratings", "file_line_accounting", "highest_rated",
-            "tied_favorites", "favorites_report", "quoting_diff", "dropped_handoff_lines"]
+            "tied_favorites", "favorites_report", "favorites_audit", "favorite_moves", "genre_like_report",
+            "favorites_withdrawal", "quoting_diff", "dropped_handoff_lines"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)
