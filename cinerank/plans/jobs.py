@@ -14,6 +14,7 @@ from cinerank import operators as O
 from cinerank import schemas as S
 from cinerank import sources as R
 from cinerank.plans import merge as M
+from cinerank.plans import replay
 from cinerank.plans import reports as P
 
 
@@ -286,6 +287,12 @@ def genre_like_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.genre_like_report(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def legacy_tie_order_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output lines of an older cluster, ties and titles in their order of arrival."""
+    arrivals = spark.read.schema("arrival long, file string, start long").parquet(f"{data_dir}/split_arrivals.parquet")
+    return replay.replay(_ratings(spark, data_dir), _movies(spark, data_dir), arrivals)
+
+
 # --- stateful ----------------------------------------------------------------
 
 
