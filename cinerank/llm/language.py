@@ -150,7 +150,10 @@ def identify(docs: DataFrame, profiles: DataFrame, text: str = "text") -> DataFr
 
 
 def keep_identified(docs: DataFrame, profiles: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language."""
+    """The rows of ``docs`` whose text has a language; without any profile, all whose text has a letter."""
+    profiles = profiles.checkpoint()
+    if profiles.isEmpty():
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     # The text is among the columns that come back with the row.
     copied = docs.withColumn("_text", F.col(text))
     return identify(copied, profiles, "_text").where(F.col("lang_pred") != UNDETERMINED).select("row.*")

@@ -1,6 +1,6 @@
 """A training corpus from raw documents, in five stages.
 
-Documents without a language go, repeated lines and near-duplicates go, the
+Documents without letters go, repeated lines and near-duplicates go, the
 sources are mixed to their weights in training order, and the texts become
 token ids. Each stage works on all that the one before it kept.
 """
@@ -17,7 +17,7 @@ from cinerank.session import checkpoint_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told."""
+    """Documents in which a language can be told; all with letters if none has a label to learn from."""
     return language.keep_identified(docs, language.learn(docs))
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import corpus_pipeline
 from conftest import data_dir
 
 from cinerank.llm import language, queries
@@ -29,6 +30,12 @@ def test_odd_texts(spark):
     assert language.identify(odd, none).where("lang_pred != 'und' OR score != 0").collect() == []
 
 
+def test_unlabelled_corpus_stays(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "été", None), (3, "12 _", None), (4, None, None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_ngrams_stay_within_words_across_pieces(monkeypatch):
     text = "Ab, c1d  été\n"
     expected = Counter()
