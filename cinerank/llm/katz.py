@@ -1,59 +1,59 @@
 """Scoring texts with a Katz backoff language model.
 
-The model knows the probability of each token after the one before it. A pair
-seen in training has its discounted share of the counts after the first token;
-what Good-Turing discounting takes off goes to the tokens not seen there, in
-proportion to their own probability, with a weight for each first token that
-makes all probabilities after it add up to 1. Pairs seen once are discounted
-whole. Words seen nowhere share what discounting takes off the words.
-
-After each other, the most frequent words are told apart and all others are
-one class, in which a word has the share that its own count gives it. So
-everything that depends on one token alone fits into arrays of fixed size that
-each task gets, while counts of pairs and of rare words, which grow with the
-texts, stay in tables partitioned by key. Texts ask the tables for what they
-need: a task's questions to one partition travel as one row, and the answers
-are summed up by text.
+The model knows the probability of each token after the ``ORDER - 1`` tokens
+before it. A sequence seen in training has its discounted share of the counts
+after its first tokens; what Good-Turing discounting takes off goes to the
+tokens not seen there, in proportion to their probability after one token
+less, with a weight for each context that makes all probabilities after it add
+up to 1. Words seen nowhere share what discounting takes off the words.
+
+Every distinct word and sequence counts as itself. Nothing that grows with the
+texts is held in one place: the texts travel in batches, and for each length
+of sequence a batch asks the shards that count all sequences of one context.
+What a batch gets back is the lower probability that it brings to the next
+length. The few contexts that would crowd a shard are spread over all.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm import arrow
 
-# Classes of tokens: rare words, the end of a text, and the most frequent words.
-CLASSES = 1 << 16
-RARE, END = 0, 1
-END_HASH = np.uint64(0xE4D)
+# Tokens in the longest sequences.
+ORDER = 2
 
-# Texts whose questions travel together.
-TEXTS_AT_ONCE = 4_096
+# What stands before and after the words of a text.
+START, END = np.uint64(0x57A7), np.uint64(0xE4D)
+
+# Texts that travel together.
+TEXTS_AT_ONCE = 2_048
 
 # Counts above this aren't discounted.
 DISCOUNTED = 5
 
-# Keys of words have the top bit set, keys of pairs haven't.
-WORD = np.uint64(1 << 63)
+# A context with more tokens than this many shards have on average is spread over all.
+CROWDED = 4.0
+
 
+def _pack(values: np.ndarray) -> bytes:
+    # Bytes of equal rank stand together, which makes small and sorted numbers short.
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + (pa.compress(raw, "zstd", asbytes=True) if raw else b"")
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens of a batch of texts, and the number of each text."""
-    parts, sizes = [np.empty(0, np.uint64)], []
-    for part in arrow.pieces(iter([batch])):
-        for text in arrow.utf8(part.column("text")):
-            found = arrow.hashes(arrow.words(text)) | WORD
-            sizes.append(len(found) + 1)
-            parts += [found, [END_HASH]]
-    return np.concatenate(parts).astype(np.uint64), np.array(sizes, np.int64)
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    raw = pa.decompress(packed[8:], size, "zstd", asbytes=True) if size else b""
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
 def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -66,36 +66,6 @@ def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
             yield n, order[start:end]
 
 
-def _merge(group: pd.DataFrame, least: int) -> pd.DataFrame:
-    keys, place = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])).astype(np.int64)
-    spectrum = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-    kept = counts >= least
-    return pd.DataFrame({
-        "shard": group["shard"].iloc[:1], "keys": [keys[kept].tobytes()], "counts": [counts[kept].tobytes()],
-        "spectrum": [spectrum], "types": [len(keys)], "total": [counts.sum()]})
-
-
-def count(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], shards: int, least: int) -> DataFrame:
-    """A table of counted keys, one row per shard with its keys in ascending order.
-
-    Keys are counted within each batch of texts first, so a shard gets a
-    frequent key once a batch. Keys counted less than ``least`` times are in
-    the sums (``spectrum``: how many keys have each small count) but not kept.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = np.unique(keys_of(*_tokens(batch)), return_counts=True)
-            for shard, at in _deal(keys, shards):
-                packed = [[keys[at].tobytes()], [counts[at].astype(np.uint32).tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *(pa.array(p, pa.binary()) for p in packed)], ["shard", "keys", "counts"])
-
-    counted = texts.select("text").mapInArrow(run, "shard int, keys binary, counts binary")
-    return counted.groupBy("shard").applyInPandas(
-        lambda group: _merge(group, least),
-        "shard int, keys binary, counts binary, spectrum array<long>, types long, total long").checkpoint()
-
-
 def discounts(spectrum: list[int]) -> np.ndarray:
     """The part that each count from 0 to ``DISCOUNTED`` keeps, by Good-Turing.
 
@@ -112,204 +82,173 @@ def discounts(spectrum: list[int]) -> np.ndarray:
     return np.array([0.0, *np.where((kept > 0) & (kept < 1), kept, plain)])
 
 
-def _sums(table: DataFrame) -> tuple[list[int], int, int]:
-    row = table.agg(*(F.sum(F.get("spectrum", F.lit(i))) for i in range(DISCOUNTED + 1)), F.sum("types"), F.sum("total")).first()
-    *spectrum, types, total = (x or 0 for x in row)
-    return spectrum, types, total
+_BATCH = "batch long, ids binary, training binary, sizes binary, words binary, tokens binary, lower binary, sums binary"
+_ASKED = "shard int, batch long, keys binary, contexts binary, context binary, counts binary, lower binary"
+_ANSWER = "batch long, shard int, counts binary, small binary, rest binary, spectrum array<long>, crowded binary, frequent binary"
+_SUMS = "key long, n_tokens double, n_known double, base_score double, score double"
 
 
-def _kept(counts: np.ndarray, part: np.ndarray) -> np.ndarray:
-    return np.where(counts <= DISCOUNTED, part[np.minimum(counts, DISCOUNTED)], 1.0) * counts
+def _rows(schema: str, rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
 
-@dataclasses.dataclass
-class Classes:
-    """What depends on one token alone; arrays go by class, ``hashes`` by class from ``END`` on in hash order."""
-
-    hashes: np.ndarray
-    order: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    types: int
-    word_part: np.ndarray
-    probability: np.ndarray = None
-    unknown: float = 1.0
-    pair_part: np.ndarray = None
-    weight: np.ndarray = None
-    followers: np.ndarray = None
-
-    def of(self, tokens: np.ndarray) -> np.ndarray:
-        """The class of each token."""
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, self.order[at], RARE)
-
-    def pairs(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The key of each token's class with the one before it; a text begins after an end."""
-        own = self.of(tokens).astype(np.uint64)
-        before = np.concatenate([[np.uint64(END)], own[:-1]]) if len(own) else own
-        return before * np.uint64(len(self.counts)) + own
-
-    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The classes that pair keys are made of."""
-        return tuple(x.astype(np.int64) for x in divmod(pairs, np.uint64(len(self.counts))))
-
-
-def _level(counts: np.ndarray) -> np.ndarray:
-    return (np.log2(counts) * 16).astype(np.int64)
-
-
-def frequent_classes(words: DataFrame, classes: int) -> Classes:
-    """The classes of the most frequent tokens, and the probability of each by itself.
-
-    A class goes to each word that reaches the lowest level of counts, in
-    steps of a sixteenth of a doubling, that few enough words reach.
-    """
-    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            found, n = np.unique(_level(_unpack(row)[1]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["level", "n"])
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            keys, counts = _unpack(row)
-            chosen = (_level(counts) >= lowest) | (keys == END_HASH)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(counts[chosen])], ["key", "n"])
-
-    spectrum, types, tokens = _sums(words)
-    packed = words.select("keys", "counts")
-    lowest, room = 1 << 10, classes - 2
-    for level, n in sorted(packed.mapInArrow(levels, "level long, n long").groupBy("level").agg(F.sum("n")).collect(), reverse=True):
-        room -= n
-        if room < 0:
-            break
-        lowest = level
-    top = packed.mapInArrow(frequent, "key long, n long").toPandas().sort_values("key", key=lambda k: k != int(END_HASH), kind="stable")
-    hashes = top["key"].to_numpy(np.int64).view(np.uint64) if len(top) else np.array([END_HASH])
-    counts = np.zeros(classes, np.int64)
-    counts[END : END + len(top)] = top["n"]
-    order = np.argsort(hashes)
-    model = Classes(hashes[order], order + END, counts, tokens, types, discounts(spectrum))
-    model.probability = _kept(counts, model.word_part) / max(tokens, 1)
-    if not tokens:
-        model.probability[END] = 0.5
-    model.probability[RARE] = max(1 - model.probability[END:].sum(), 1e-12)
-    counts[RARE] = tokens - counts[END:].sum()
-    return model
-
-
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-
-
-def weigh(model: Classes, words: DataFrame, pairs: DataFrame) -> None:
-    """Set what unseen tokens get, so that the probabilities after each token add up to 1."""
-    def by_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            keys, counts = _unpack(row)
-            first, second = model.split(keys)
-            own, place = np.unique(first, return_inverse=True)
-            sums = [np.bincount(place, x, len(own)) for x in (_kept(counts, model.pair_part), model.probability[second])]
-            yield pa.RecordBatch.from_arrays([pa.array(own), *map(pa.array, sums)], ["first", "seen", "lower"])
-
-    def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            yield pa.RecordBatch.from_arrays([pa.array([_kept(_unpack(row)[1], model.word_part).sum()])], ["seen"])
-
-    known = words.select("keys", "counts").mapInArrow(of_words, "seen double").agg(F.sum("seen")).first()[0] or 0.0
-    model.unknown = max(1 - known / max(model.tokens, 1), 0.5 / (model.tokens + 1))
-    model.pair_part = discounts(_sums(pairs)[0])
-    model.pair_part[1] = 0.0
-    sums = pairs.select("keys", "counts").mapInArrow(by_first, "first long, seen double, lower double")
-    sums = sums.groupBy("first").agg(F.sum("seen").alias("seen"), F.sum("lower").alias("lower")).toPandas()
-    seen, lower = np.zeros(len(model.counts)), np.zeros(len(model.counts))
-    seen[sums["first"]], lower[sums["first"]] = sums["seen"], sums["lower"]
-    # Half a count is left to the others where discounting leaves less.
-    model.followers = np.maximum(np.maximum(model.counts, seen + 0.5), 1)
-    model.weight = (1 - seen / model.followers) / np.maximum(1 - lower, 1e-12)
-
-
-_ASKED = "shard int, batch long, keys binary, texts binary, ids binary, sums binary"
-_ANSWER = "batch long, texts binary, ids binary, sums binary"
-_SUMS = "key long, n_tokens double, n_known double, base_score double, score double"
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of texts as tokens: places in a list of the batch's distinct words."""
+    for n, batch in enumerate(arrow.pieces(batches, TEXTS_AT_ONCE)):
+        parts, sizes = [], []
+        for part in arrow.pieces(iter([batch])):
+            for text in arrow.utf8(part.column("text")):
+                found = arrow.hashes(arrow.words(text))
+                sizes.append(len(found) + 2)
+                parts += [[START], found, [END]]
+        if not sizes:
+            continue
+        words, tokens = np.unique(np.concatenate(parts).astype(np.uint64), return_inverse=True)
+        ids = batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64)
+        training = ~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+        row = [ids, training, np.array(sizes, np.int64), words, tokens.astype(np.uint32), np.ones(len(tokens) - len(sizes), np.float32), np.zeros(0)]
+        names = [c.split()[0] for c in _BATCH.split(", ")]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([TaskContext.get().partitionId() << 32 | n], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in row)], names)
 
 
-def _ask(model: Classes, shards: int) -> Callable:
-    # Scores as if the tables held nothing, and what to ask them.
-    base = np.log10((model.counts + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-    base[RARE] = np.log10(0.5 / (model.tokens + 0.5 * (model.types + 1)))
-    alone = np.log10(np.maximum(model.probability, 1e-300))
-    word = alone.copy()
-    word[RARE] = np.log10(model.unknown)
-    weight = np.log10(model.weight)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow.pieces(batches, TEXTS_AT_ONCE):
-            tokens, sizes = _tokens(batch)
-            pairs = model.pairs(tokens, sizes)
-            before, own = model.split(pairs)
-            text = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
-            rare = own == RARE
-            sums = [np.bincount(text, x, len(sizes)) for x in (~rare & (model.counts[own] > 0), base[own], weight[before] + word[own])]
-            ids = batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64)
-            packed = np.stack([sizes, *sums]).astype(np.float64)
-            keys, asking = np.concatenate([pairs, tokens[rare]]), np.concatenate([text, text[rare]])
-            name = xxhash.xxh3_64_intdigest(ids) >> 1
-            for n, (shard, at) in enumerate(_deal(keys, shards)):
-                at = at[np.argsort(keys[at], kind="stable")]
-                row = [keys[at], asking[at], *((ids, packed) if n == 0 else (ids[:0], packed[:0]))]
+@dataclasses.dataclass
+class Level:
+    """Sequences of ``length`` tokens; ``crowded`` contexts are spread over all shards."""
+
+    length: int
+    shards: int
+    crowded: np.ndarray
+    # Known once all are counted.
+    part: np.ndarray = None
+    small: np.ndarray = None
+    rest: np.ndarray = None
+    tokens: int = 0
+    types: int = 0
+
+    def sequences(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct sequences of a batch in ascending order, their contexts, where each is first, and which each token ends."""
+        words = _unpack(row["words"], np.uint64)[_unpack(row["tokens"], np.uint32)]
+        begins = words == START
+        keys, contexts = words, np.zeros_like(words)
+        for _ in range(self.length - 1):
+            contexts = np.concatenate([keys[:1], keys[:-1]])
+            mixed = (contexts ^ (contexts >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + words
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+            keys = np.where(begins, START, mixed ^ (mixed >> np.uint64(32)))
+        found, first, place = np.unique(keys[~begins], return_index=True, return_inverse=True)
+        return found, contexts[~begins][first], first, place
+
+    def deal(self, keys: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each shard its sequences' places, their distinct contexts, and which of these each has."""
+        for shard, at in _deal(np.where(np.isin(contexts, self.crowded), keys, contexts), self.shards):
+            yield shard, at, *np.unique(contexts[at], return_inverse=True)
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What a batch has of each sequence in training, and the probability of its last token in the shorter context."""
+        names = [c.split()[0] for c in _ASKED.split(", ")]
+        for row in (r for batch in batches for n in range(batch.num_rows) for r in batch.slice(n, 1).to_pylist()):
+            keys, contexts, first, place = self.sequences(row)
+            training = np.repeat(_unpack(row["training"], bool), _unpack(row["sizes"], np.int64) - 1)
+            counts = np.bincount(place, training, len(keys)).astype(np.uint32)
+            lower = _unpack(row["lower"], np.float32)[first]
+            for shard, at, own, which in self.deal(keys, contexts):
+                packed = [keys[at], own, which.astype(np.uint32), counts[at], lower[at]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard], pa.int32()), pa.array([name], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in row)],
-                    ["shard", "batch", "keys", "texts", "ids", "sums"])
-
-    return run
-
-
-def _answer(model: Classes) -> Callable:
-    # What the tables hold changes the scores; a row for the pairs and one for the words asked for together.
-    def run(asked: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
-        parts = [_unpack(row) for row in tables.to_dict("records")] or [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-        held, counts = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(held)
-        held, counts = held[order], counts[order]
-        out = []
-        for row in asked.itertuples():
-            if row.ids:
-                out.append((row.batch, b"", row.ids, row.sums))
-            keys, text = np.frombuffer(row.keys, np.uint64), np.frombuffer(row.texts, np.uint32)
-            at = np.searchsorted(held, keys)
-            hit = at < len(held)
-            hit[hit] = held[at[hit]] == keys[hit]
-            keys, text, n = keys[hit], text[hit], counts[at[hit]]
-            word = keys >= WORD
-            first, second = model.split(keys[~word])
-            seen = _kept(n[~word], model.pair_part) / model.followers[first]
-            pairs = [np.log10(seen / model.weight[first] / model.probability[second])]
-            alone = _kept(n[word], model.word_part) / max(model.tokens, 1)
-            words = [np.ones(word.sum()), np.log10((n[word] + 0.5) / 0.5), np.log10(alone / model.unknown)]
-            for own, values in ((text[~word], pairs), (text[word], words)):
-                some, place = np.unique(own, return_inverse=True)
-                if len(some):
-                    out.append((row.batch, some.tobytes(), b"", np.stack([np.bincount(place, x) for x in values]).tobytes()))
-        return pd.DataFrame(out, columns=["batch", "texts", "ids", "sums"])
-
-    return run
-
-
-def _add_up(answers: pd.DataFrame) -> pd.DataFrame:
-    """The sums of the texts of one batch."""
-    asked = answers[answers["ids"].str.len() > 0]
-    ids = np.frombuffer(asked["ids"].iloc[0], np.int64)
-    sums = sum(np.frombuffer(s).reshape(4, -1) for s in asked["sums"])
-    for texts, changes in zip(answers["texts"], answers["sums"]):
-        if texts:
-            at = np.frombuffer(texts, np.uint32)
-            changes = np.frombuffer(changes).reshape(-1, len(at))
-            sums[4 - len(changes) :, at] += changes
-    return pd.DataFrame(dict(zip(["key", "n_tokens", "n_known", "base_score", "score"], [ids, *sums])))
-
-
-def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out",
-          classes: int = CLASSES) -> DataFrame:
+                    [pa.array([shard], pa.int32()), pa.array([row["batch"]], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in packed)], names)
+
+    def answer(self, asked: pd.DataFrame) -> pd.DataFrame:
+        """Each batch's sequences with their counts in all batches, and what else follows their contexts."""
+        columns = {"keys": np.uint64, "contexts": np.uint64, "context": np.uint32, "counts": np.uint32, "lower": np.float32}
+        parts = {name: [_unpack(x, kind) for x in asked[name]] for name, kind in columns.items()}
+        keys, first, place = np.unique(np.concatenate(parts["keys"]), return_index=True, return_inverse=True)
+        counts = np.bincount(place, np.concatenate(parts["counts"])).astype(np.int64)
+        contexts, which = np.unique(np.concatenate(parts["contexts"]), return_inverse=True)
+        starts = np.cumsum([0, *map(len, parts["contexts"])])
+        own = which[np.concatenate([c + start for c, start in zip(parts["context"], starts)])[first]]
+        # For each context the number of its tokens, and of its sequences with each small count.
+        small = np.stack([np.bincount(own, counts if r == 0 else counts == r, len(contexts)) for r in range(DISCOUNTED + 1)])
+        seen = counts > (self.length > 1)
+        lower = np.concatenate(parts["lower"])[first] * seen if self.length > 1 else np.zeros(len(keys))
+        rest = 1 - np.bincount(own, lower, len(contexts))
+        out, done = [], 0
+        for batch, asks, start, end in zip(asked["batch"], parts["keys"], starts, starts[1:]):
+            at = which[start:end]
+            out.append((batch, asked["shard"].iloc[0], _pack((counts * seen)[place[done : done + len(asks)]].astype(np.uint32)),
+                        _pack(small[:, at].astype(np.uint32).ravel()), _pack(rest[at].astype(np.float32)), None, None, None))
+            done += len(asks)
+        spectrum = [int((counts == r).sum()) for r in range(1, DISCOUNTED + 2)] + [int((counts > 0).sum()), int(counts.sum())]
+        spread = np.isin(contexts, self.crowded)
+        # At most twenty can have a twentieth of the shard's tokens.
+        often = (counts > 0) & (counts * 20 >= counts.sum())
+        out.append((None, asked["shard"].iloc[0], None, None, None, spectrum,
+                    _pack(np.stack([contexts[spread].view(np.float64), *small[:, spread], 1 - rest[spread]]).ravel()),
+                    _pack(np.stack([keys[often], counts[often].astype(np.uint64)]).ravel())))
+        return _rows(_ANSWER, out).astype({"batch": "Int64"})
+
+    def close(self, answers: DataFrame) -> np.ndarray:
+        """Take over what holds for all shards; returns the contexts that crowd the next length."""
+        rows = answers.where("batch IS NULL").select("spectrum", "crowded", "frequent").collect()
+        *spectrum, self.types, self.tokens = np.sum([r["spectrum"] for r in rows], axis=0).tolist() if rows else [0] * (DISCOUNTED + 3)
+        self.part = discounts(spectrum)
+        if self.length > 1:
+            # Sequences seen once are discounted whole.
+            self.part[1] = 0.0
+        self.small, self.rest = np.zeros((DISCOUNTED + 1, len(self.crowded))), np.ones(len(self.crowded))
+        for row in rows:
+            keys, *small, lower = _unpack(row["crowded"], np.float64).reshape(DISCOUNTED + 3, -1)
+            at = np.searchsorted(self.crowded, keys.view(np.uint64))
+            self.small[:, at] += small
+            self.rest[at] -= lower
+        often = [_unpack(r["frequent"], np.uint64).reshape(2, -1) for r in rows]
+        keys, counts = np.concatenate(often, axis=1) if often else np.zeros((2, 0), np.uint64)
+        # The start of a text is a context that no sequence ends with.
+        return np.unique(np.append(keys[counts > CROWDED * self.tokens / self.shards], START))
+
+    def probabilities(self, row: dict, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of a batch the count of the sequence it ends, and its probability."""
+        keys, contexts, first, place = self.sequences(row)
+        lower = _unpack(row["lower"], np.float32)[first].astype(float)
+        counts, found = np.zeros(len(keys), np.int64), np.zeros(len(keys))
+        by_shard = {a.shard: a for a in answers.itertuples()}
+        for shard, at, own, which in self.deal(keys, contexts):
+            answer = by_shard[shard]
+            small = _unpack(answer.small, np.uint32).reshape(DISCOUNTED + 1, -1).astype(float)
+            rest = _unpack(answer.rest, np.float32).astype(float)
+            spread = np.isin(own, self.crowded)
+            whole = np.searchsorted(self.crowded, own[spread])
+            small[:, spread], rest[spread] = self.small[:, whole], self.rest[whole]
+            kept = small[0] - (np.arange(1, DISCOUNTED + 1) * (1 - self.part[1:])) @ small[1:]
+            # Half a count is left to the others where discounting leaves less.
+            among = np.maximum(small[0], kept + 0.5)
+            weight = np.where(small[0] > 0, (1 - kept / among) / np.maximum(rest, 1e-12), 1.0)
+            n = counts[at] = _unpack(answer.counts, np.uint32)
+            seen = np.where(n <= DISCOUNTED, self.part[np.minimum(n, DISCOUNTED)], 1.0) * n / among[which]
+            found[at] = np.where(n > 0, seen, weight[which] * lower[at])
+        return counts[place], found[place]
+
+    def advance(self, held: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """The batch with its tokens' probabilities at this length, and the sums by text that words alone give."""
+        row = held.iloc[0].to_dict()
+        counts, found = self.probabilities(row, answers)
+        if self.length == 1:
+            sizes = _unpack(row["sizes"], np.int64) - 1
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            base = np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+            row["sums"] = _pack(np.concatenate([np.bincount(text, x, len(sizes)) for x in (counts > 0, base)]))
+        return pd.DataFrame([row | {"lower": _pack(found.astype(np.float32))}])
+
+    def finish(self, held: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """The sums of each text of a batch."""
+        row = held.iloc[0].to_dict()
+        sizes = _unpack(row["sizes"], np.int64) - 1
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        score = np.bincount(text, np.log10(self.probabilities(row, answers)[1]), len(sizes))
+        known, base = _unpack(row["sums"], np.float64).reshape(2, -1)
+        return _rows(_SUMS, list(zip(_unpack(row["ids"], np.int64), sizes.astype(float), known, base, score)))
+
+
+def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
     """``key, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document.
 
     Learns from the whole texts of all rows where ``held_out`` is false and
@@ -321,17 +260,20 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: st
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    training = rows.where("NOT held_out")
-    words = count(training, lambda tokens, sizes: tokens, shards, 1)
-    model = frequent_classes(words, classes)
-    pairs = count(training, model.pairs, shards, 2)
-    weigh(model, words, pairs)
-    asked = rows.select("key", "text").mapInArrow(_ask(model, shards), _ASKED)
-    tables = words.select(F.col("shard").alias("at"), "keys", "counts").unionByName(pairs.select(F.col("shard").alias("at"), "keys", "counts"))
-    answers = asked.groupBy("shard").cogroup(tables.groupBy("at")).applyInPandas(_answer(model), _ANSWER)
-    sums = answers.groupBy("batch").applyInPandas(_add_up, _SUMS).groupBy("key").agg(
+    held = rows.mapInArrow(_read, _BATCH).checkpoint()
+    # All words follow the one empty context.
+    crowded, tokens = np.zeros(1, np.uint64), 0
+    for length in range(1, ORDER + 1):
+        level = Level(length, shards, crowded)
+        answers = held.mapInArrow(level.ask, _ASKED).groupBy("shard").applyInPandas(lambda asked: level.answer(asked), _ANSWER).checkpoint()
+        crowded = level.close(answers)
+        tokens = level.tokens
+        both = held.groupBy("batch").cogroup(answers.where("batch IS NOT NULL").groupBy("batch"))
+        if length < ORDER:
+            held = both.applyInPandas(lambda own, found: level.advance(own, found), _BATCH).checkpoint()
+    sums = both.applyInPandas(lambda own, found: level.finish(own, found), _SUMS).groupBy("key").agg(
         *(F.sum(c).cast("long").alias(c) for c in ("n_tokens", "n_known")), *(F.sum(c).alias(c) for c in ("base_score", "score")))
     folds = rows.select("key", "held_out").distinct()
     return folds.join(sums, "key").select(
         F.col("key").alias(key), F.col("held_out").alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -27,53 +27,65 @@ def tokens(text):
     return [*(text or "").lower().split(), None]
 
 
-@pytest.mark.parametrize("classes", [1 << 16, 20])
-def test_scores(spark, classes):
+class Plain:
+    """The same rules with dictionaries."""
+
+    def __init__(self, training):
+        self.counts, self.after, self.parts = [], [], []
+        for length in range(1, katz.ORDER + 1):
+            counts = Counter(s for t in training for s in sequences(t, length))
+            level = Counter(counts.values())
+            self.parts.append(katz.discounts([level[r] for r in range(1, 7)]))
+            after = {}
+            for s, n in counts.items():
+                after.setdefault(s[:-1], {})[s[-1]] = n
+            self.counts.append(counts)
+            self.after.append(after)
+        self.weights = {}
+
+    def probability(self, sequence):
+        if not sequence:
+            return 1.0
+        level, context = len(sequence) - 1, sequence[:-1]
+        followers = self.after[level].get(context)
+        if not followers:
+            return self.probability(shorter(sequence))
+        kept = {w: n * (self.parts[level][n] if n <= katz.DISCOUNTED else 1) for w, n in followers.items() if n > (level > 0)}
+        among = max(sum(followers.values()), sum(kept.values()) + 0.5)
+        if sequence[-1] in kept:
+            return kept[sequence[-1]] / among
+        if (level, context) not in self.weights:
+            lower = sum(self.probability(shorter((*context, w))) for w in kept) if level else 0
+            self.weights[level, context] = (1 - sum(kept.values()) / among) / (1 - lower)
+        return self.weights[level, context] * self.probability(shorter(sequence))
+
+
+def shorter(sequence):
+    return sequence[1:]
+
+
+def sequences(text, length):
+    padded = ["<start>"] * (length - 1) + text
+    return [tuple(padded[i : i + length]) for i in range(len(text))]
+
+
+@pytest.mark.parametrize("crowded", [4.0, 0.01])
+def test_scores(spark, monkeypatch, crowded):
+    monkeypatch.setattr(katz, "CROWDED", crowded)
     texts = made(300)
     docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean").repartition(3)
-    rows = {r.doc_id: r for r in katz.score(docs, classes=classes).collect()}
+    rows = {r.doc_id: r for r in katz.score(docs).collect()}
     assert len(rows) == len(texts)
 
     training = [tokens(t) for _, t, out in texts if not out]
+    model = Plain(training)
     counts = Counter(w for t in training for w in t)
     total, types = sum(counts.values()), len(counts)
-    # The same rules with dictionaries.
-    ranked = sorted((w for w in counts if w is not None), key=lambda w: (-counts[w], 0))
-    level = Counter(counts.values())
-    part = katz.discounts([level[r] for r in range(1, 7)])
-    kept = lambda n, by: n * (by[n] if n <= katz.DISCOUNTED else 1)
-    one = {w: kept(n, part) / total for w, n in counts.items()}
-    unseen = 1 - sum(one.values())
-    if classes > types:
-        pairs = Counter(p for t in training for p in zip([None, *t], t))
-        level = Counter(pairs.values())
-        pair_part = katz.discounts([level[r] for r in range(1, 7)])
-        pair_part[1] = 0
-        after = {}
-        for (a, b), n in pairs.items():
-            if n > 1:
-                after.setdefault(a, {})[b] = kept(n, pair_part)
-
-        def probability(a, b):
-            seen = after.get(a, {})
-            among = max(counts[a], sum(seen.values()) + 0.5, 1) if a in counts else 1
-            if b in seen:
-                return seen[b] / among
-            rest = (1 - sum(seen.values()) / among) / (1 - sum(one[x] for x in seen))
-            return rest * one.get(b, unseen)
-
-        for a in [None, *ranked[:20]]:
-            assert math.isclose(sum(probability(a, b) for b in counts) + probability(a, "never-seen"), 1, abs_tol=1e-9)
-        for doc, text, _ in texts:
-            own = tokens(text)
-            own = [w if w in counts else "never-seen" for w in own]
-            # All unseen words are one class, whose single probabilities the first token only weighs.
-            before = [None, *own]
-            want = sum(math.log10(probability(a, b)) for a, b in zip(before, own))
-            if all(w in counts for w in own):
-                assert math.isclose(rows[doc].score, want, rel_tol=1e-6), doc
+    for context in [("<start>",) * (katz.ORDER - 1), *list(model.after[-1])[:20], ("never-seen",) * (katz.ORDER - 1)]:
+        assert math.isclose(sum(model.probability((*context, w)) for w in [*counts, "never-seen"]), 1, abs_tol=1e-9)
     for doc, text, out in texts:
         own, row = tokens(text), rows[doc]
+        assert math.isclose(row.score, sum(math.log10(model.probability(s)) for s in sequences(own, katz.ORDER)), rel_tol=1e-5), doc
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (out, len(own), sum(w in counts for w in own), total)
         base = sum(math.log10((counts.get(w, 0) + 0.5) / (total + 0.5 * (types + 1))) for w in own)
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
@@ -81,6 +93,18 @@ def test_scores(spark, classes):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def better(spark, training, likely, unlikely):
+    texts = [*((n, t, False) for n, t in enumerate(training)), (-1, likely, True), (-2, unlikely, True)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in katz.score(docs).collect()}
+    return scores[-1] > scores[-2] + 0.1
+
+
+def test_every_word_has_its_own_followers(spark):
+    text = " ".join(f"w{n}" for n in range(70_000))
+    assert better(spark, [text, text], "w5 w6 w7 w8", "w8 w7 w6 w5")
+
+
 def test_no_training_text(spark):
     docs = spark.createDataFrame([(1, "a b", True), (2, None, None)], "doc_id long, text string, held_out boolean")
     assert katz.score(docs.where("held_out")).first().n_known == 0
