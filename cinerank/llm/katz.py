@@ -168,13 +168,12 @@ class Level:
         own = which[np.concatenate([c + start for c, start in zip(parts["context"], starts)])[first]]
         # For each context the number of its tokens, and of its sequences with each small count.
         small = np.stack([np.bincount(own, counts if r == 0 else counts == r, len(contexts)) for r in range(DISCOUNTED + 1)])
-        seen = counts > (self.length > 1)
-        lower = np.concatenate(parts["lower"])[first] * seen if self.length > 1 else np.zeros(len(keys))
+        lower = np.concatenate(parts["lower"])[first] * (counts > 0) if self.length > 1 else np.zeros(len(keys))
         rest = 1 - np.bincount(own, lower, len(contexts))
         out, done = [], 0
         for batch, asks, start, end in zip(asked["batch"], parts["keys"], starts, starts[1:]):
             at = which[start:end]
-            out.append((batch, asked["shard"].iloc[0], _pack((counts * seen)[place[done : done + len(asks)]].astype(np.uint32)),
+            out.append((batch, asked["shard"].iloc[0], _pack(counts[place[done : done + len(asks)]].astype(np.uint32)),
                         _pack(small[:, at].astype(np.uint32).ravel()), _pack(rest[at].astype(np.float32)), None, None, None))
             done += len(asks)
         spectrum = [int((counts == r).sum()) for r in range(1, DISCOUNTED + 2)] + [int((counts > 0).sum()), int(counts.sum())]
@@ -191,9 +190,6 @@ class Level:
         rows = answers.where("batch IS NULL").select("spectrum", "crowded", "frequent").collect()
         *spectrum, self.types, self.tokens = np.sum([r["spectrum"] for r in rows], axis=0).tolist() if rows else [0] * (DISCOUNTED + 3)
         self.part = discounts(spectrum)
-        if self.length > 1:
-            # Sequences seen once are discounted whole.
-            self.part[1] = 0.0
         self.small, self.rest = np.zeros((DISCOUNTED + 1, len(self.crowded))), np.ones(len(self.crowded))
         for row in rows:
             keys, *small, lower = _unpack(row["crowded"], np.float64).reshape(DISCOUNTED + 3, -1)

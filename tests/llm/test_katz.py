@@ -50,7 +50,7 @@ class Plain:
         followers = self.after[level].get(context)
         if not followers:
             return self.probability(shorter(sequence))
-        kept = {w: n * (self.parts[level][n] if n <= katz.DISCOUNTED else 1) for w, n in followers.items() if n > (level > 0)}
+        kept = {w: n * (self.parts[level][n] if n <= katz.DISCOUNTED else 1) for w, n in followers.items()}
         among = max(sum(followers.values()), sum(kept.values()) + 0.5)
         if sequence[-1] in kept:
             return kept[sequence[-1]] / among
@@ -105,6 +105,10 @@ def test_every_word_has_its_own_followers(spark):
     assert better(spark, [text, text], "w5 w6 w7 w8", "w8 w7 w6 w5")
 
 
+def test_pairs_seen_once_count(spark):
+    assert better(spark, ["a b c d e f"], "b c d", "d c b")
+
+
 def test_no_training_text(spark):
     docs = spark.createDataFrame([(1, "a b", True), (2, None, None)], "doc_id long, text string, held_out boolean")
     assert katz.score(docs.where("held_out")).first().n_known == 0
