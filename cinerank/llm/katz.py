@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cinerank.llm import arrow
 
 # Tokens in the longest sequences.
-ORDER = 2
+ORDER = 3
 
 # What stands before and after the words of a text.
 START, END = np.uint64(0x57A7), np.uint64(0xE4D)

@@ -109,6 +109,10 @@ def test_pairs_seen_once_count(spark):
     assert better(spark, ["a b c d e f"], "b c d", "d c b")
 
 
+def test_two_tokens_before_count(spark):
+    assert better(spark, ["a b c", "x b d"] * 2, "a b c", "a b d")
+
+
 def test_no_training_text(spark):
     docs = spark.createDataFrame([(1, "a b", True), (2, None, None)], "doc_id long, text string, held_out boolean")
     assert katz.score(docs.where("held_out")).first().n_known == 0
