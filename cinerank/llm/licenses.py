@@ -1,8 +1,12 @@
 """Licence detection over a tree of files.
 
 Notices in a file are compared with known licence texts by the cosine of
-sparse TF-IDF vectors of their words. A file with no notice of its own has
-the licence of the nearest directory above it that holds a licence file.
+sparse TF-IDF vectors of their words. The whole file comes first, then its
+comment blocks, its paragraphs, and last single lines and sentences: the
+longer a text that is near enough, the surer its licence. Lines of one text
+are joined, without comment marks, so it doesn't matter where they break. A
+file with no notice of its own has the licence of the nearest directory above
+it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -18,8 +22,52 @@ from pyspark.sql import functions as F
 
 from cinerank.llm import arrow
 
-# Usual short notices by SPDX identifier.
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. "
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+    "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. "
+    "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+    "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_GPL = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version {0} of the License, or (at your option) any later version. "
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. "
+    "You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.")
+
+# Whole notices, the titles of long licences, and usual short notices, by SPDX identifier.
 TEMPLATES = [
+    ("MIT", _MIT),
+    ("ISC", _ISC),
+    ("BSD-2-Clause", _BSD + _BSD_END),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES + _BSD_END),
+    ("GPL-2.0-or-later", _GPL.format(2)),
+    ("GPL-3.0-or-later", _GPL.format(3)),
+    ("LGPL-2.1-or-later", _GPL.format(2.1).replace("GNU General", "GNU Lesser General").replace("program", "library")),
+    ("LGPL-3.0-or-later", _GPL.format(3).replace("GNU General", "GNU Lesser General").replace("program", "library")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("GPL-1.0-only", "GNU General Public License Version 1, February 1989"),
+    ("LGPL-2.0-only", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("MIT", "Released under the MIT License"),
@@ -41,8 +89,41 @@ LICENSE_FILE = r"(?i)^(LICEN[CS]E|COPYING|UNLICENSE|NOTICE)([.-][^/]*)?$"
 MIN_COSINE = 0.7
 
 _words = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*").findall
-# Lines without any of these words hold no notice.
-_hint = re.compile(r"(?i)licen[cs]e|permission is|redistribution|under cc|copyright").search
+# Texts without any of these words hold no notice.
+_hint = re.compile(r"(?i)licen[cs]e|permission|redistribution|\bcc0?\b|copyright").search
+_mark = re.compile(r"\s*(?:/\*+|\*+/|\*+|//+!?|#+|--+|;+|%+|<!--+|\"{3}|'{3}|(?i:rem|dnl)\b)")
+_end = re.compile(r"\s*(?:\*+/|--+>|\*+|#+)?\s*$")
+_sentences = re.compile(r"(?<=[.;:]) +(?=[A-Z])").split
+
+
+def _joined(lines: list[str], apart: list[bool]) -> list[str]:
+    # Runs of lines that no line set apart interrupts.
+    out, held = [], []
+    for line, ends in zip([*lines, ""], [*apart, True]):
+        if not ends:
+            held.append(line)
+        elif held:
+            out.append(" ".join(held))
+            held = []
+    return out
+
+
+def passages(text: str) -> Iterator[list[str]]:
+    """What may be a notice, longest first: the file, comment blocks, paragraphs, lines and sentences."""
+    raw = text.splitlines()
+    marks = [_mark.match(line) for line in raw]
+    lines = [_end.sub("", line[mark.end() if mark else 0 :]).strip() for line, mark in zip(raw, marks)]
+    yield [" ".join(lines)]
+    # Lines between the marks of a block comment need none of their own.
+    inside, plain = False, []
+    for line, mark in zip(raw, marks):
+        inside = inside or "/*" in line or "<!--" in line
+        plain.append(not (mark or inside))
+        inside = inside and "*/" not in line and "-->" not in line
+    yield _joined(lines, plain)
+    paragraphs = _joined(lines, [not line for line in lines])
+    yield paragraphs
+    yield [*lines, *(s for p in [*lines, *paragraphs] if _hint(p) for s in _sentences(p))]
 
 
 class Matcher:
@@ -65,13 +146,15 @@ class Matcher:
         return max((sum(x * own.get(word, 0.0) for word, x in vector.items()), name) for name, vector in self.templates)
 
     def scan(self, text: str) -> tuple[str | None, float]:
-        """The best match over all lines and sentences that may hold a notice."""
+        """The best match among the longest passages that have one near enough."""
         best = (0.0, None)
-        for line in text.split("\n") if _hint(text) else ():
-            if _hint(line):
-                parts = [line, *re.split(r"(?<=[.;:]) +(?=[A-Z])", line)]
-                best = max([best, *(self.nearest(p) for p in parts if _hint(p))], key=lambda x: x[0])
-        return (best[1], best[0]) if best[0] >= MIN_COSINE else (None, best[0])
+        for parts in passages(text) if _hint(text) else ():
+            # The first of equal matches counts: a licence's title comes before the notices it suggests.
+            found = ((round(score, 9), name) for score, name in (self.nearest(p) for p in dict.fromkeys(parts) if _hint(p)))
+            best = max([best, *found], key=lambda x: x[0])
+            if best[0] >= MIN_COSINE:
+                return best[1], best[0]
+        return None, best[0]
 
 
 def scan(files: DataFrame, path: str = "path", text: str = "text", templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
