@@ -116,17 +116,18 @@ def _join(left: DataFrame, right: DataFrame, how: str, *more: str) -> DataFrame:
     return left.join(other, same, how).drop(*(f"_{c}" for c in names))
 
 
-def arrange(docs: DataFrame, planned: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def arrange(docs: DataFrame, planned: DataFrame, key: str = "doc_id", text: str = "text", whole: bool = False) -> DataFrame:
     """The rows of ``docs`` in training order, once for each taking.
 
-    A document taken in part ends after that many words. ``key`` must be
-    unique in ``docs``.
+    A document taken in part ends after that many words or, with ``whole``,
+    stays complete, which takes each source past its target by less than one
+    document. ``key`` must be unique in ``docs``.
     """
     takings = planned.select(F.col("key").alias("_key"), "size", F.inline("positions").alias("_position", "_words"))
     # Word n+1 and what follows is the last element of a split into n+1 words.
     body = F.ltrim(F.col("text_"), F.lit(" \t\n\x0b\f\r"))
     rest = F.element_at(F.split(body, GAP, F.col("_words").cast("int") + 1), -1)
-    cut = F.when(F.col("_words") < F.col("size_"), F.left(F.col("text_"), F.length("text_") - F.length(rest))).otherwise(F.col("text_"))
+    cut = F.when(F.lit(not whole) & (F.col("_words") < F.col("size_")), F.left(F.col("text_"), F.length("text_") - F.length(rest))).otherwise(F.col("text_"))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("_id"), F.col(text).alias("text_"))
     taken = rows.join(takings.withColumnRenamed("size", "size_"), F.col("_id") == F.col("_key"))
     taken = taken.withColumn("row", F.col("row").withField(f"`{text}`", cut))

@@ -34,10 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, as often as the mix takes them."""
+    """Whole documents in training order, as often as the mix takes them."""
     sizes = mixing.measure(docs).checkpoint()
     planned = mixing.plan(sizes, queries.source_schedules(sizes.select("source").distinct()))
-    return mixing.arrange(docs, planned).withColumn("n_chars", F.length("text").cast("long"))
+    return mixing.arrange(docs, planned, whole=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

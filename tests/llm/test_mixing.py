@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from pyspark.sql import functions as F
 
 from cinerank.llm import mixing, queries
@@ -87,6 +88,16 @@ def test_training_order_repeats_and_cuts(spark):
     assert words == {r.key: r.taken for r in plan.collect() if r.taken}
 
 
+def test_corpus_takes_whole_documents(spark):
+    rows = made()
+    partly = [r for r in planned(spark, rows).collect() if any(p.words < r.size for p in r.positions)]
+    assert partly
+    texts = {r[0]: r[2] for r in rows}
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.key for r in partly} <= {r.doc_id for r in mixed}
+    assert all(r.text == texts[r.doc_id] for r in mixed)
+
+
 def test_no_rows(spark):
     assert planned(spark, []).collect() == []
     assert planned(spark, [(1, None, None, 0)]).first().taken == 0
