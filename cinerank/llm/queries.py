@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import digest, katz, language, lines, mixing, neighbours, shingles, tokens, warc
+from cinerank.llm import (
+    codes, digest, katz, language, lines, manifest, mixing, neighbours, shards, shingles, tokens, warc)
 from cinerank.operators.ordering import with_positions
 from cinerank.session import checkpoint_dir
 
@@ -101,3 +102,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's fingerprint beside that of an edited version and of another document."""
     return digest.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def traced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in a manifest of all, which tells texts that lost their line ends.
+
+    Half of the documents lose them, by their ids; ``verified`` is false for those
+    that had any.
+    """
+    columns = ["source", "lang", "n_chars"]
+    docs = _table(spark, data_dir, "documents").select("doc_id", *columns, "text")
+    lost = F.when(_fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    leaf, revised = (manifest.digest([F.col("doc_id"), *map(F.col, columns), text]) for text in (F.col("text"), lost))
+    leaves = docs.select(
+        F.col("doc_id").alias("key"), F.col("source").alias("group"), leaf.alias("digest"),
+        F.when(_fold("doc_id", 2) == 0, revised).alias("revised"))
+    siblings = F.concat_ws("", F.zip_with("left", "right", F.concat))
+    return manifest.trace(leaves).select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        F.col("version").alias("folded_root"), (F.col("version") == F.col("root")).alias("verified"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as four codes, with what they lose, also by label."""
+    coded = codes.compress(_table(spark, data_dir, "embeddings"))
+    rows = coded.rows.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
+    labels = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.fingerprint(coded.codebooks)).alias("codebooks_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sixteen shards of nearly equal bytes, equal texts together."""
+    return shards.assign(_table(spark, data_dir, "documents"), 16).select(
+        F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
