@@ -117,7 +117,7 @@ def traced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves = docs.select(
         F.col("doc_id").alias("key"), F.col("source").alias("group"), leaf.alias("digest"),
         F.when(_fold("doc_id", 2) == 0, revised).alias("revised"))
-    siblings = F.concat_ws("", F.zip_with("left", "right", F.concat))
+    siblings = F.concat_ws("", F.zip_with("left", "right", lambda left, right: F.concat(left, right)))
     return manifest.trace(leaves).select(
         F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         F.col("version").alias("folded_root"), (F.col("version") == F.col("root")).alias("verified"))
