@@ -8,10 +8,13 @@ Commands and their arguments (inputs are Parquet line tables)::
     moviesAsCoded  <favorites> <movies> <output>
     favoritesReport <ratings> <movies> <output>
     duplicateTitles <movies> <output>
+    publish        <ratings> <movies> <output>
 
-``--replace`` allows an existing output to be replaced (it is moved aside,
+``publish`` writes the reports of the documented chain together and replaces those
+of its last run at once. ``--replace`` allows an existing output to be replaced (it is moved aside,
 never deleted); ``--text`` reads the inputs as raw text files instead;
 ``--counts <folder>`` has ``favoritesReport`` also save the likes per title there;
+``--escaped`` has ``likeCount`` read titles as the other commands write them;
 ``--quoting legacy`` reads the catalog of ``joinOperation``,
 ``favoritesReport`` and ``duplicateTitles`` with the older quote rules. Exit status is 0 on success, 1 when the job fails and 2 for
 a usage error.
@@ -24,6 +27,7 @@ import sys
 
 from cinerank import session
 from cinerank.plans import commands
+from cinerank.plans.publish import publish
 
 COMMANDS = {
     "highestRated": (commands.highest_rated, ["ratings", "output"]),
@@ -32,11 +36,12 @@ COMMANDS = {
     "moviesAsCoded": (commands.movie_titles_as_coded, ["favorites", "movies", "output"]),
     "favoritesReport": (commands.favorites_report, ["ratings", "movies", "output"]),
     "duplicateTitles": (commands.duplicate_title_report, ["movies", "output"]),
+    "publish": (publish, ["ratings", "movies", "output"]),
 }
 
 
 # Commands whose catalog reading can be chosen.
-QUOTED = {"joinOperation", "favoritesReport", "duplicateTitles"}
+QUOTED = {"joinOperation", "favoritesReport", "duplicateTitles", "publish"}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -49,13 +54,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--quoting", choices=["standard", "legacy"], default=None,
                         help="catalog reading for commands that read the catalog")
     parser.add_argument("--counts", help="where favoritesReport saves the likes per title")
+    parser.add_argument("--escaped", action="store_true", help="the titles of likeCount come from an earlier command")
     args = parser.parse_args(argv)
     run, names = COMMANDS[args.command]
     if len(args.paths) != len(names):
         parser.print_usage(sys.stderr)
         print(f"{args.command} expects: {' '.join('<' + n + '>' for n in names)}", file=sys.stderr)
         return 2
-    options = {"replace": args.replace, "text": args.text}
+    options = {"text": args.text}
+    # What is published takes the place of the run before in any case.
+    if args.command != "publish":
+        options["replace"] = args.replace
     if args.quoting is not None:
         if args.command not in QUOTED:
             print(f"--quoting does not apply to {args.command}", file=sys.stderr)
@@ -66,6 +75,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"--counts does not apply to {args.command}", file=sys.stderr)
             return 2
         options["counts_output"] = args.counts
+    if args.escaped:
+        if args.command != "likeCount":
+            print(f"--escaped does not apply to {args.command}", file=sys.stderr)
+            return 2
+        options["escaped"] = True
     spark = session.build(app_name=f"cinerank {args.command}")
     try:
         run(spark, *args.paths, **options)

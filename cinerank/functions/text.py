@@ -9,6 +9,9 @@ trimmed of every character up to U+0020 (not only spaces).
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,9 +55,7 @@ def fields(c: Column, separator: str) -> Column:
         # A regex would start anew at every run of spaces inside the line.
         return F.split(F.rtrim(c, F.lit(" \t\n\x0b\f\r")), separator, -1)
     if len(separator) == 1 and separator not in _REGEX_META:
-        # A plain one-character separator: only lines that end with it pay
-        # for the regex that removes the trailing run.
-        c = F.when(c.endswith(separator), F.regexp_replace(c, trailing, "")).otherwise(c)
+        c = F.when(c.endswith(separator), F.rtrim(c, F.lit(separator))).otherwise(c)
     else:
         c = F.regexp_replace(c, trailing, "")
     return F.split(c, separator, -1)
@@ -81,6 +82,37 @@ def is_decimal_or_nan(c: Column) -> Column:
     return F.coalesce(c.rlike(DECIMAL_NUMBER) | (c == F.lit("NaN")), F.lit(False))
 
 
+def ascii_digits(c: Column, last: int = sys.maxunicode) -> Column:
+    """``c`` with every Unicode decimal digit up to code point ``last`` as the ASCII digit of its value."""
+    values = {chr(n): unicodedata.decimal(chr(n), None) for n in range(128, last + 1)}
+    digits = {char: str(value) for char, value in values.items() if value is not None}
+    # Few texts have any character beyond ASCII.
+    return F.when(F.octet_length(c) > F.length(c), F.translate(c, "".join(digits), "".join(digits.values()))).otherwise(c)
+
+
+# How characters that would end a field or a line are written.
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def escape(c: Column) -> Column:
+    """``c`` on one line and without tabs: these, line ends and backslashes follow a backslash."""
+    c = F.replace(c, F.lit("\\"), F.lit("\\\\"))
+    for char, written in ESCAPES.items():
+        c = F.replace(c, F.lit(char), F.lit(written))
+    return c
+
+
+def unescape(c: Column) -> Column:
+    """What :func:`escape` was given."""
+    def plain(piece: Column) -> Column:
+        for char, written in ESCAPES.items():
+            piece = F.replace(piece, F.lit(written), F.lit(char))
+        return piece
+
+    # Two backslashes stand for one, which must not be taken for the start of another escape.
+    return F.array_join(F.transform(F.split(c, r"\\\\"), plain), "\\")
+
+
 def sorted_join(c: Column, sep: str = " ") -> Column:
     """Aggregate: the values of ``c`` sorted by code point, joined by ``sep``."""
     return F.array_join(F.array_sort(F.collect_list(c)), sep)

@@ -25,7 +25,7 @@ from cinerank import operators as O
 from cinerank import schemas as S
 from cinerank import sources as R
 from cinerank.plans import reports as P
-from cinerank.sources.sinks import Output, pair_line
+from cinerank.sources.sinks import Output, pair_line, read_pair
 
 REJECTS = "_rejects"
 COUNTS = "_counts"
@@ -53,19 +53,13 @@ def _write_like_groups(out: Output, counts: DataFrame) -> None:
 
 def read_groups(spark: SparkSession, output: str) -> DataFrame:
     """``like_count, titles`` read back from a like-group output folder."""
-    lines = R.read_text(spark, output)
-    parts = F.split(F.col("line"), "\t", 2)
-    return lines.select(
-        F.get(parts, 0).cast("long").alias("like_count"), F.get(parts, 1).alias("titles")
-    )
+    return read_pairs(spark, output, "like_count", "titles")
 
 
 def read_pairs(spark: SparkSession, output: str, key: str, value: str, key_type="long") -> DataFrame:
     """``key, value`` columns read back from a ``key TAB value`` output folder."""
-    parts = F.split(F.col("line"), "\t", 2)
-    return R.read_text(spark, output).select(
-        F.get(parts, 0).cast(key_type).alias(key), F.get(parts, 1).alias(value)
-    )
+    first, second = read_pair(F.col("line"))
+    return R.read_text(spark, output).select(first.cast(key_type).alias(key), second.alias(value))
 
 
 def highest_rated(
@@ -134,18 +128,19 @@ def movie_titles_as_coded(
 
 
 def like_count(
-    spark: SparkSession, titles: str, output: str, replace: bool = False, text: bool = False
+    spark: SparkSession, titles: str, output: str, replace: bool = False, text: bool = False, escaped: bool = False
 ) -> DataFrame:
     """Count lines per title, save the counts, then group titles by count.
 
     ``titles`` is a line table of ``key TAB title`` lines, or with
-    ``text=True`` a folder of such text files (an earlier command's output).
+    ``text=True`` a folder of such text files; ``escaped`` tells that an earlier
+    command wrote them, which escapes tabs and backslashes within titles.
     Writes ``_counts`` as ``title TAB count`` lines and the groups as
     ``count TAB titles`` lines in ascending count order.
     """
     lines = read_input(spark, titles, text)
     with Output(spark, output, replace) as out:
-        _write_like_groups(out, O.like_counts(R.read_user_titles(lines)))
+        _write_like_groups(out, O.like_counts(R.read_user_titles(lines, escaped)))
     return read_groups(spark, output)
 
 

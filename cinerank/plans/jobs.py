@@ -14,7 +14,7 @@ from cinerank import operators as O
 from cinerank import schemas as S
 from cinerank import sources as R
 from cinerank.plans import merge as M
-from cinerank.plans import replay
+from cinerank.plans import publish, quarantine, replay
 from cinerank.plans import reports as P
 
 
@@ -304,3 +304,13 @@ def favorites_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def favorites_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Favorites table of all lines after the file that landed last is withdrawn."""
     return M.favorites_withdrawal(spark, data_dir)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rating lines wrong only in form, repaired and added to the stored favorites."""
+    return quarantine.quarantine_replay(spark, data_dir)
+
+
+def published_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The favorites reports as a reader gets them after one run published them together."""
+    return publish.published_outputs(spark, data_dir)

@@ -19,6 +19,7 @@ from cinerank.sources.lines import (
     load,
     read_lines,
     read_text,
+    table_path,
 )
 from cinerank.sources.rejects import rejected_rows
 from cinerank.sources.text import read_text_lines
@@ -60,5 +61,6 @@ __all__ = [
     "rejected_movies",
     "rejected_ratings",
     "rejected_rows",
+    "table_path",
     "timed_ratings",
 ]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank import schemas as S
-from cinerank.functions.text import ASCII_WHITESPACE, field, fields, is_int64, strip
+from cinerank.functions.text import ASCII_WHITESPACE, field, fields, is_int64, strip, unescape
 from cinerank.sources.lines import observe_outcomes
 
 
@@ -83,16 +83,22 @@ def read_favorites(lines: DataFrame) -> DataFrame:
     return classify_favorites(lines).where("kept").select(*_position(lines), "user_id", "movie_id")
 
 
-def read_user_titles(lines: DataFrame) -> DataFrame:
-    """``file, offset, key, title`` for every kept key-and-title line."""
-    return classify_user_titles(lines).where("kept").select(*_position(lines), "key", "title")
+def read_user_titles(lines: DataFrame, escaped: bool = False) -> DataFrame:
+    """``file, offset, key, title`` for every kept key-and-title line.
 
+    ``escaped`` lines are those that this library wrote.
+    """
+    title = unescape(F.col("title")) if escaped else F.col("title")
+    return classify_user_titles(lines).where("kept").select(*_position(lines), "key", title.alias("title"))
 
-def read_like_counts(lines: DataFrame) -> DataFrame:
-    """``file, offset, title, like_count`` for every kept title-and-count line."""
-    return (
-        classify_like_counts(lines).where("kept").select(*_position(lines), "title", "like_count")
-    )
+
+def read_like_counts(lines: DataFrame, escaped: bool = False) -> DataFrame:
+    """``file, offset, title, like_count`` for every kept title-and-count line.
+
+    ``escaped`` lines are those that this library wrote.
+    """
+    title = unescape(F.col("title")) if escaped else F.col("title")
+    return classify_like_counts(lines).where("kept").select(*_position(lines), title.alias("title"), "like_count")
 
 
 def dropped_lines(

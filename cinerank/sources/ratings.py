@@ -70,9 +70,12 @@ def rating_outcome(parts: Column, movie: Column | None = None, rating: Column |
     )
 
 
-def classify_ratings(lines: DataFrame) -> DataFrame:
+def classify_ratings(lines: DataFrame, timed: bool = False) -> DataFrame:
     """Add ``outcome``, ``user_id``, ``movie_id`` and ``rating`` to rating lines.
 
+    With ``timed`` there is also ``rated_at``, the fourth field as seconds since
+    1970 if it is an integer, on accepted lines or not.
+
     The typed values are set only for accepted lines. All input columns are
     kept, so ``file``, ``offset``, ``line`` and ``landed`` pass through. The
     split and the trimmed fields are projected once, below the rules that
@@ -90,8 +93,10 @@ def classify_ratings(lines: DataFrame) -> DataFrame:
         .withColumn("user_id", F.when(accepted, field(p, 0).try_cast("long")))
         .withColumn("movie_id", F.when(accepted, movie.try_cast("long")))
         .withColumn("rating", F.when(accepted, rating.try_cast("double")))
-        .drop("_parts", "_movie", "_rating")
     )
+    if timed:
+        classified = classified.withColumn("_time", strip(field(p, 3))).withColumn("rated_at", to_int64(F.col("_time"))).drop("_time")
+    classified = classified.drop("_parts", "_movie", "_rating")
     return observe_outcomes(classified, S.RATINGS, accepted)
 
 
@@ -137,9 +142,8 @@ def timed_ratings(lines: DataFrame) -> DataFrame:
     ``rated_at`` is the fourth field as seconds since 1970, NULL if it is no
     integer. The other typed values are NULL unless the line is accepted.
     """
-    rated_at = to_int64(strip(field(fields(F.col("line"), ","), 3)))
-    return distinct_source_lines(classify_ratings(lines).select(
-        "file", "offset", "landed", "user_id", "movie_id", "rating", rated_at.alias("rated_at")))
+    return distinct_source_lines(classify_ratings(lines, timed=True).select(
+        "file", "offset", "landed", "user_id", "movie_id", "rating", "rated_at"))
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.functions.text import escape, unescape
+
 
 class OutputExistsError(FileExistsError):
     """The destination of a write already exists and replacing was not asked for."""
@@ -36,8 +38,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def pair_line(key: Column, value: Column) -> Column:
-    """``key TAB value`` as text; a NULL value writes nothing after the tab."""
-    return F.concat_ws("\t", key.cast("string"), F.coalesce(value.cast("string"), F.lit("")))
+    """``key TAB value`` as text; a NULL value writes nothing after the tab.
+
+    Tabs, line ends and backslashes within them are escaped, so that a title that
+    holds any comes back whole; :func:`read_pair` reads such lines.
+    """
+    return F.concat_ws("\t", escape(key.cast("string")), F.coalesce(escape(value.cast("string")), F.lit("")))
+
+
+def read_pair(line: Column) -> tuple[Column, Column]:
+    """Key and value of a line that :func:`pair_line` made, as text."""
+    parts = F.split(line, "\t", 2)
+    return unescape(F.get(parts, 0)), unescape(F.get(parts, 1))
 
 
 class Output:

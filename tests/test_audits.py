@@ -62,7 +62,7 @@ def test_withdrawing_a_file_restores_the_other_files_favorites(spark, scratch_di
     wrong = line_table(spark, ["1,20,5.0", "2,10,3.0", "3,40,1.0", "5,50,2.0"], "b.csv", NEXT)
     lines, root = kept.unionByName(wrong), os.path.join(scratch_dir, "favorites")
     M.create_table(spark, root, lines)
-    assert {r.user_id: tuple(r)[1:] for r in M.withdraw(spark, root, lines, "b.csv").collect()} == {
+    assert {r.user_id: tuple(r)[1:] for r in M.withdraw(spark, root, "b.csv").collect()} == {
         1: (20, 10, "changed"),
         2: (10, 10, "unchanged"),
         3: (40, None, "changed"),
@@ -71,5 +71,5 @@ def test_withdrawing_a_file_restores_the_other_files_favorites(spark, scratch_di
     }
     after = rows(M.read_table(spark, root))
     assert rows(M.read_table(spark, root).drop("top_rating")) == rows(P.favorites(kept))
-    assert {r.change for r in M.withdraw(spark, root, lines, "b.csv").collect()} == {"unchanged"}
+    assert {r.change for r in M.withdraw(spark, root, "b.csv").collect()} == {"unchanged"}
     assert rows(M.read_table(spark, root)) == after

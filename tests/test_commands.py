@@ -148,7 +148,7 @@ def test_write_pairs_orders_keys_and_writes_nothing_for_null(spark, scratch_dir)
     df = spark.createDataFrame([(10, "b"), (2, None), (-1, "a\tb")], "k long, v string")
     out = os.path.join(scratch_dir, "pairs")
     write_pairs(spark, df, out, "k", "v")
-    assert _text(out) == ["-1\ta\tb", "2\t", "10\tb"]
+    assert _text(out) == ["-1\ta\\tb", "2\t", "10\tb"]
     with pytest.raises(OutputExistsError):
         write_pairs(spark, df, out, "k", "v")
 
