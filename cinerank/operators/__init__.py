@@ -20,6 +20,8 @@ from cinerank.operators.likes import (
     top_liked,
 )
 from cinerank.operators.ordering import order_by_key, with_positions
+from cinerank.operators.same_titles import likely_same_titles
+from cinerank.operators.scores import current_ratings, movie_scores
 from cinerank.operators.titles import (
     favorite_titles,
     likes_per_movie,
@@ -32,6 +34,7 @@ from cinerank.operators.titles import (
 
 __all__ = [
     "audit_favorites",
+    "current_ratings",
     "eligible",
     "favorite_moves",
     "favorite_per_user",
@@ -41,7 +44,9 @@ __all__ = [
     "like_count_histogram",
     "like_counts",
     "likes_per_genre",
+    "likely_same_titles",
     "likes_per_movie",
+    "movie_scores",
     "order_by_key",
     "repeated_movie_ids",
     "rerated_movies",

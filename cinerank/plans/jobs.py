@@ -265,6 +265,17 @@ def duplicate_title_report_standard(spark: SparkSession, data_dir: str) -> DataF
     return P.duplicate_title_report(_movies(spark, data_dir), S.STANDARD)
 
 
+def likely_same_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles that differ only in form, case, spacing or one typing error."""
+    return O.likely_same_titles(R.clean_movies(_movies(spark, data_dir)))
+
+
+def movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters, average rating and a score wary of few ratings for each catalog movie."""
+    current = O.current_ratings(R.timed_ratings(_ratings(spark, data_dir)))
+    return O.movie_scores(current, P.movie_titles(_movies(spark, data_dir)))
+
+
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings more than 30 days older than their file's landing, per file and user."""
     return O.late_ratings(R.timed_ratings(_ratings(spark, data_dir)))
