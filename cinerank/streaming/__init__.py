@@ -1,10 +1,18 @@
-"""Structured Streaming jobs that keep favorites, like groups and rejects current."""
+"""Structured Streaming jobs that keep favorites, their moves, likes and rejects current."""
 
+from cinerank.streaming.moves import (
+    current_like_counts,
+    current_like_groups,
+    favorite_moves,
+    follow_likes,
+    follow_moves,
+    read_moves,
+    start_likes,
+    start_moves,
+)
 from cinerank.streaming.ratings import (
     catalog_titles,
     current_favorites,
-    current_like_counts,
-    current_like_groups,
     current_quarantine,
     process_batch,
     rating_stream,
@@ -18,8 +26,14 @@ __all__ = [
     "current_like_counts",
     "current_like_groups",
     "current_quarantine",
+    "favorite_moves",
+    "follow_likes",
+    "follow_moves",
     "process_batch",
     "rating_stream",
+    "read_moves",
     "run_until_caught_up",
     "start",
+    "start_likes",
+    "start_moves",
 ]
