@@ -120,12 +120,21 @@ def members(stream) -> Iterator[bytes]:
         if unpacker.eof:
             yield b"".join(parts)
             unpacker, parts = zlib.decompressobj(wbits=31), []
-    if any(parts):
+    if parts:
         raise EOFError("the archive ends within a record")
 
 
+def _differs(data: bytes, digest: str) -> bool:
+    # Only digests in this library's own form can be compared.
+    return digest.startswith("sha1:") and len(digest) == 37 and sha1_base32(data) != digest[5:].upper()
+
+
 def parse(record: bytes) -> dict:
-    """Headers, payload and digests of one record; raises if a length or digest is wrong."""
+    """Headers, payload and digests of one record; raises if a length or a given digest is wrong.
+
+    Records of HTTP messages have their body as payload, all others their whole
+    block. A digest that a record doesn't give is worked out.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
     fields = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
@@ -133,12 +142,13 @@ def parse(record: bytes) -> dict:
     block, end = rest[:length], rest[length:]
     if not version.startswith("WARC/") or len(block) < length or end != b"\r\n\r\n":
         raise ValueError(f"bad framing in record {fields.get('warc-record-id')}")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     kind = fields["warc-type"]
-    if sha1_base32(block) != fields["warc-block-digest"].removeprefix("sha1:"):
+    message = kind == "revisit" or "application/http" in fields.get("content-type", "")
+    http, _, payload = block.partition(b"\r\n\r\n") if message else (b"", b"", block)
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if _differs(block, fields.get("warc-block-digest", "")):
         raise ValueError(f"block digest of {fields['warc-record-id']} differs")
-    if kind == "response" and sha1_base32(payload) != stated:
+    if kind != "revisit" and _differs(payload, fields.get("warc-payload-digest", "")):
         raise ValueError(f"payload digest of {fields['warc-record-id']} differs")
     sizes = re.search(rb"(?im)^Content-Length: *(\d+)", http)
     return {
@@ -147,8 +157,8 @@ def parse(record: bytes) -> dict:
         "url": fields.get("warc-target-uri"),
         "refers_to": fields["warc-refers-to"][1:-1].removeprefix(RECORD) if "warc-refers-to" in fields else None,
         "payload_bytes": int(sizes[1]) if kind == "revisit" and sizes else len(payload),
-        "payload_digest": stated,
-        "payload": payload if kind == "response" else None,
+        "payload_digest": stated or (None if kind == "revisit" else sha1_base32(payload)),
+        "payload": None if kind == "revisit" else payload,
     }
 
 

@@ -57,3 +57,32 @@ def test_each_record_is_a_gzip_member_and_damage_is_found(spark, scratch_dir):
         warc.parse(records[0][:-6])
     with pytest.raises(EOFError):
         list(warc.members(io.BytesIO(gzip.compress(records[0])[:-9])))
+
+
+def record(kind, block, *headers):
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_records_of_other_writers(spark, scratch_dir):
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody"
+    records = [
+        record("warcinfo", b"software: other\r\n\r\n", "Content-Type: application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        record("response", http, "Content-Type: application/http;msgtype=response", "WARC-Payload-Digest: sha256:00"),
+        record("resource", b"plain\r\n\r\ntext", "Content-Type: text/plain"),
+    ]
+    with open(f"{scratch_dir}/other.warc.gz", "wb") as file:
+        file.write(b"".join(map(gzip.compress, records)))
+    found = warc.read_archives(spark.createDataFrame([(f"{scratch_dir}/other.warc.gz",)], "path string")).collect()
+    assert [(r.record_type, bytes(r.payload)) for r in found] == [
+        ("warcinfo", b"software: other\r\n\r\n"), ("request", b""), ("response", b"body"), ("resource", b"plain\r\n\r\ntext")]
+
+
+def test_an_archive_cut_anywhere_is_noticed():
+    members = [gzip.compress(record("resource", text)) for text in (b"one", b"two")]
+    whole = b"".join(members)
+    for end in range(1, len(whole)):
+        if end != len(members[0]):
+            with pytest.raises(EOFError):
+                list(warc.members(io.BytesIO(whole[:end])))
