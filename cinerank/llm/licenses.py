@@ -3,7 +3,8 @@
 Notices in a file are compared with known licence texts by the cosine of
 sparse TF-IDF vectors of their words. The whole file comes first, then its
 comment blocks, its paragraphs, and last single lines and sentences: the
-longer a text that is near enough, the surer its licence. Lines of one text
+longer a text that is near enough, the surer its licence. A file that states SPDX
+identifiers has these, whatever else it says. Lines of one text
 are joined, without comment marks, so it doesn't matter where they break. A
 file with no notice of its own has the licence of the nearest directory above
 it that holds a licence file.
@@ -68,6 +69,11 @@ TEMPLATES = [
     ("LGPL-2.0-only", "GNU Library General Public License Version 2, June 1991"),
     ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("CC0-1.0", "CC0 1.0 Universal"),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0-or-later", _GPL.format(3).replace("GNU General", "GNU Affero General")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("MIT", "Released under the MIT License"),
@@ -90,7 +96,8 @@ MIN_COSINE = 0.7
 
 _words = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*").findall
 # Texts without any of these words hold no notice.
-_hint = re.compile(r"(?i)licen[cs]e|permission|redistribution|\bcc0?\b|copyright").search
+_hint = re.compile(r"(?i)licen[cs]e|permission|redistribution|\bcc0?\b|copyright|unencumbered").search
+_stated = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*|\([\w.+() \t-]+\))").findall
 _mark = re.compile(r"\s*(?:/\*+|\*+/|\*+|//+!?|#+|--+|;+|%+|<!--+|\"{3}|'{3}|(?i:rem|dnl)\b)")
 _end = re.compile(r"\s*(?:\*+/|--+>|\*+|#+)?\s*$")
 _sentences = re.compile(r"(?<=[.;:]) +(?=[A-Z])").split
@@ -146,7 +153,9 @@ class Matcher:
         return max((sum(x * own.get(word, 0.0) for word, x in vector.items()), name) for name, vector in self.templates)
 
     def scan(self, text: str) -> tuple[str | None, float]:
-        """The best match among the longest passages that have one near enough."""
+        """The best match among the longest passages that have one near enough, or all stated identifiers."""
+        if stated := _stated(text):
+            return " AND ".join(sorted(s if len(set(stated)) == 1 or " " not in s else f"({s})" for s in set(stated))), 1.0
         best = (0.0, None)
         for parts in passages(text) if _hint(text) else ():
             # The first of equal matches counts: a licence's title comes before the notices it suggests.
@@ -158,7 +167,11 @@ class Matcher:
 
 
 def scan(files: DataFrame, path: str = "path", text: str = "text", templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """``path, license, score`` from each row's whole text; license is null where nothing is near enough."""
+    """``path, license, score`` from each row's whole text.
+
+    ``license`` is an SPDX expression, which names several licences where the file
+    states them, and null where nothing is near enough.
+    """
     rows = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
