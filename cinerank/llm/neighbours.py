@@ -3,7 +3,8 @@
 Each half of a vector is quantised by a codebook of its own, so that K
 centroids a half make K x K cells. A query visits the cells in ascending order
 of its summed distance to the two centroids, found with a heap, until they
-hold enough entries; those are ranked by their exact distance.
+hold enough entries; those are ranked by their exact distance. How many are enough
+is measured: as many as it takes to reach the true neighbours of sample queries.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ SAMPLE = 20_000
 CENTROIDS = 64
 ROUNDS = 12
 
+# Queries on which the share of entries to visit is measured.
+TRIALS = 200
+
 # Entries or queries of one cell that a task compares at a time.
 BLOCK = 4_096
 
@@ -53,16 +57,29 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1), 0)
 
 
-def fit(entries: DataFrame) -> list[np.ndarray]:
-    """The codebooks of both halves, from a bounded sample of :func:`vectors`."""
-    sample = entries.orderBy(F.xxhash64("key", "vector"), "key").limit(SAMPLE).select("vector").toPandas()["vector"]
-    if not len(sample):
-        return [np.zeros((1, 0)), np.zeros((1, 0))]
-    points = np.stack(sample.to_numpy())
+def fit(points: np.ndarray) -> list[np.ndarray]:
+    """The codebooks of both halves of the vectors."""
     half = points.shape[1] // 2
     return [_means(points[:, :half], CENTROIDS), _means(points[:, half:], CENTROIDS)]
 
 
+def share_to_visit(points: np.ndarray, codebooks: list[np.ndarray], nearest: int, recall: float) -> float:
+    """The share of the points in the cells that lead to ``recall`` of all true neighbours of some of them."""
+    first, second = _distances(points, codebooks)
+    cells = first.argmin(axis=1) * len(codebooks[1]) + second.argmin(axis=1)
+    held = np.bincount(cells, minlength=len(codebooks[0]) * len(codebooks[1]))
+    needed = []
+    for n in range(min(TRIALS, len(points))):
+        away = _squares(points[n : n + 1], points)[0]
+        away[n] = np.inf
+        order = np.argsort((first[n][:, None] + second[n]).ravel(), kind="stable")
+        visited = np.empty(len(order))
+        visited[order] = np.cumsum(held[order])
+        needed.append(visited[cells[np.argsort(away)[: min(nearest, len(points) - 1)]]])
+    found = np.concatenate(needed) if needed else np.zeros(0)
+    return float(np.quantile(found, recall)) / len(points) if len(found) else 1.0
+
+
 def _distances(batch: np.ndarray, codebooks: list[np.ndarray]) -> list[np.ndarray]:
     half = codebooks[0].shape[1]
     return [_squares(batch[:, :half], codebooks[0]), _squares(batch[:, half:], codebooks[1])]
@@ -101,20 +118,26 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, held: np.ndarray, wante
     return cells
 
 
-def search(queries: DataFrame, entries: DataFrame, nearest: int = 10, share: float = 0.5, least: int = 2_000) -> DataFrame:
+def search(queries: DataFrame, entries: DataFrame, nearest: int = 10, recall: float = 0.97) -> DataFrame:
     """``query_id, rank, key, score``: the nearest entries of each query.
 
-    Both tables come from :func:`vectors`, and all vectors have one length.
-    Each query is ranked against the entries of the cells nearest to it that
-    hold a ``share`` of all entries, ``least`` or more. Vectors that form
-    clusters need a small share; those spread evenly over many dimensions a
-    large one. A query never finds its own id; ``score`` is the Euclidean
+    Both tables come from :func:`vectors`. Those whose length differs from that
+    of most entries take no part. Each query is ranked against the entries of
+    the cells nearest to it that hold a share of all entries, which finds about
+    ``recall`` of the true neighbours; :func:`share_to_visit` measures it on the
+    sample that the codebooks are fitted on. Vectors that form clusters need a
+    small share; those spread evenly over many dimensions a large one. A query never finds its own id; ``score`` is the Euclidean
     distance and equal scores go to the smaller id. Entries with equal vectors
     take one place in a cell, with as many of their smallest ids as a query
     can return, so a vector held by very many rows costs no more than another
     and loses nothing.
     """
-    codebooks = fit(entries)
+    lengths = entries.groupBy(F.size("vector").alias("length")).count()
+    length = (lengths.orderBy(F.desc("count"), "length").first() or [0])[0]
+    entries, queries = (t.where(F.size("vector") == length) for t in (entries, queries))
+    sample = entries.orderBy(F.xxhash64("key", "vector"), "key").limit(SAMPLE).select("vector").toPandas()["vector"]
+    points = np.stack(sample.to_numpy()) if len(sample) else np.zeros((1, length))
+    codebooks = fit(points)
     kept = Window.partitionBy("vector").orderBy("key")
     first = entries.distinct().withColumn("place", F.row_number().over(kept)).where(F.col("place") <= nearest + 1)
     merged = first.groupBy("vector").agg(F.array_sort(F.collect_list("key")).alias("keys"))
@@ -123,7 +146,7 @@ def search(queries: DataFrame, entries: DataFrame, nearest: int = 10, share: flo
     counts = cells.groupBy("cell").agg(F.count("*").alias("n")).toPandas()
     held = np.zeros(CENTROIDS * CENTROIDS, np.int64)
     held[counts["cell"]] = counts["n"]
-    wanted = max(least, share * held.sum())
+    wanted = share_to_visit(points, codebooks, nearest, recall) * held.sum()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A query goes once to each first centroid, with the cells that it visits there.

@@ -1,6 +1,7 @@
 """Nearest neighbours against a search of all vectors."""
 
 import numpy as np
+import pytest
 from conftest import data_dir
 
 from cinerank.llm import neighbours
@@ -19,11 +20,12 @@ def search(frame, where, **options):
     return found
 
 
-def test_recall_of_a_part_of_the_cells(spark):
-    frame = spark.read.parquet(f"{data_dir('sf0.1')}/embeddings.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recall(spark, scale):
+    frame = spark.read.parquet(f"{data_dir(scale)}/embeddings.parquet")
     points = {r.vec_id: r.embedding for r in frame.collect()}
     hits = total = 0
-    for query, rows in search(frame, "key % 100 = 0", least=0).items():
+    for query, rows in search(frame, "key % 100 = 0").items():
         keys, _ = exact(points, query)
         assert [r[0] for r in rows] == list(range(1, 11))
         hits += len({r[1] for r in rows} & set(keys))
@@ -36,7 +38,7 @@ def test_equal_vectors_and_rows_without_one(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 3)
     nan, far = float("nan"), float("inf")
     rows = [(n, [1.0, 2.0, 3.0, 4.0]) for n in range(40)] + [(n, [1.0, n / 7, 0.0, 1.0]) for n in range(40, 60)]
-    odd = [(70, None), (71, [0.0] * 4), (72, [1.0, nan, 1.0, 1.0]), (73, [1.0, far, 1.0, 1.0]), (74, [1.0, None, 1.0, 1.0]), (75, []), (None, [1.0] * 4)]
+    odd = [(70, None), (71, [0.0] * 4), (72, [1.0, nan, 1.0, 1.0]), (73, [1.0, far, 1.0, 1.0]), (74, [1.0, None, 1.0, 1.0]), (80, [1.0] * 6), (75, []), (None, [1.0] * 4)]
     frame = spark.createDataFrame(rows + odd + rows[:3], "vec_id long, embedding array<float>")
     points = {k: np.array(v, np.float32).astype(float) for k, v in rows}
     found = search(frame, "key % 10 = 0")
@@ -52,3 +54,11 @@ def test_few_and_no_vectors(spark):
     assert {q: [r[1] for r in rows] for q, rows in search(frame, "key >= 0").items()} == {0: [1], 1: [0]}
     assert search(frame.where("vec_id = 0"), "key >= 0") == {}
     assert search(frame.where("vec_id = 7"), "key >= 0") == {}
+
+
+def test_clusters_need_a_small_share():
+    draw = np.random.default_rng(0)
+    clusters = np.repeat(draw.normal(0, 10, (50, 8)), 40, axis=0) + draw.normal(0, 0.1, (2000, 8))
+    even = draw.normal(0, 1, (2000, 8))
+    near, far = (neighbours.share_to_visit(p, neighbours.fit(p), 10, 0.97) for p in (draw.permutation(clusters), even))
+    assert near < 0.1 and near < far
