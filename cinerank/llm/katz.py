@@ -12,21 +12,28 @@ texts is held in one place: the texts travel in batches, and for each length
 of sequence a batch asks the shards that count all sequences of one context.
 What a batch gets back is the lower probability that it brings to the next
 length. The few contexts that would crowd a shard are spread over all.
+
+What travels is a multiple of the texts, so a part of it does at a time, and each
+step's files go as soon as the next has stored its own.
 """
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import arrow
+from cinerank.session import checkpoint_dir
+from cinerank.sources.sinks import filesystem_path
 
 # Tokens in the longest sequences.
 ORDER = 3
@@ -40,6 +47,9 @@ TEXTS_AT_ONCE = 2_048
 # Counts above this aren't discounted.
 DISCOUNTED = 5
 
+# In so many parts sequences of more than one token travel to the shards, and the answers back.
+TURNS = 4
+
 # A context with more tokens than this many shards have on average is spread over all.
 CROWDED = 4.0
 
@@ -56,16 +66,6 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
-def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each shard with any of the keys, their places."""
-    shard = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
-    order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")
-    ends = np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))
-    for n, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-        if end > start:
-            yield n, order[start:end]
-
-
 def discounts(spectrum: list[int]) -> np.ndarray:
     """The part that each count from 0 to ``DISCOUNTED`` keeps, by Good-Turing.
 
@@ -126,9 +126,10 @@ class Level:
     tokens: int = 0
     types: int = 0
 
-    def sequences(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct sequences of a batch in ascending order, their contexts, where each is first, and which each token ends."""
-        words = _unpack(row["words"], np.uint64)[_unpack(row["tokens"], np.uint32)]
+    def each(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of a batch the sequence it ends, its context, and its probability in the shorter context."""
+        own, tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32)
+        words, lower = own[tokens], _unpack(row["lower"], np.float32)
         begins = words == START
         keys, contexts = words, np.zeros_like(words)
         for _ in range(self.length - 1):
@@ -136,22 +137,34 @@ class Level:
             mixed = (contexts ^ (contexts >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + words
             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
             keys = np.where(begins, START, mixed ^ (mixed >> np.uint64(32)))
-        found, first, place = np.unique(keys[~begins], return_index=True, return_inverse=True)
-        return found, contexts[~begins][first], first, place
+        # Without a context a word has one probability in all places.
+        return keys[~begins], contexts[~begins], lower[tokens[~begins]] if self.length == 2 else lower
+
+    def shard(self, keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Where each sequence is counted."""
+        by = np.where(np.isin(contexts, self.crowded), keys, contexts)
+        return (((by * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(self.shards)).astype(np.int64)
 
     def deal(self, keys: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each shard its sequences' places, their distinct contexts, and which of these each has."""
-        for shard, at in _deal(np.where(np.isin(contexts, self.crowded), keys, contexts), self.shards):
-            yield shard, at, *np.unique(contexts[at], return_inverse=True)
+        shard = self.shard(keys, contexts)
+        order = np.argsort(shard, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
+            yield int(shard[at[0]]), at, *np.unique(contexts[at], return_inverse=True)
+
+    def ask(self, batches: Iterator[pa.RecordBatch], turn: int, turns: int) -> Iterator[pa.RecordBatch]:
+        """What a batch has of each sequence in training, and the probability of its last token in the shorter context.
 
-    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a batch has of each sequence in training, and the probability of its last token in the shorter context."""
+        Each of the turns asks shards of its own.
+        """
         names = [c.split()[0] for c in _ASKED.split(", ")]
         for row in (r for batch in batches for n in range(batch.num_rows) for r in batch.slice(n, 1).to_pylist()):
-            keys, contexts, first, place = self.sequences(row)
+            every, before, lower = self.each(row)
+            mine = np.flatnonzero(self.shard(every, before) % turns == turn)
             training = np.repeat(_unpack(row["training"], bool), _unpack(row["sizes"], np.int64) - 1)
-            counts = np.bincount(place, training, len(keys)).astype(np.uint32)
-            lower = _unpack(row["lower"], np.float32)[first]
+            keys, first, place = np.unique(every[mine], return_index=True, return_inverse=True)
+            contexts, lower = before[mine][first], lower[mine][first]
+            counts = np.bincount(place, training[mine], len(keys)).astype(np.uint32)
             for shard, at, own, which in self.deal(keys, contexts):
                 packed = [keys[at], own, which.astype(np.uint32), counts[at], lower[at]]
                 yield pa.RecordBatch.from_arrays(
@@ -203,8 +216,9 @@ class Level:
 
     def probabilities(self, row: dict, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """For each token of a batch the count of the sequence it ends, and its probability."""
-        keys, contexts, first, place = self.sequences(row)
-        lower = _unpack(row["lower"], np.float32)[first].astype(float)
+        every, before, lower = self.each(row)
+        keys, first, place = np.unique(every, return_index=True, return_inverse=True)
+        contexts, lower = before[first], lower[first].astype(float)
         counts, found = np.zeros(len(keys), np.int64), np.zeros(len(keys))
         by_shard = {a.shard: a for a in answers.itertuples()}
         for shard, at, own, which in self.deal(keys, contexts):
@@ -232,6 +246,10 @@ class Level:
             text = np.repeat(np.arange(len(sizes)), sizes)
             base = np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
             row["sums"] = _pack(np.concatenate([np.bincount(text, x, len(sizes)) for x in (counts > 0, base)]))
+            words, tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32)
+            by_word = np.zeros(len(words))
+            by_word[tokens[words[tokens] != START]] = found
+            found = by_word
         return pd.DataFrame([row | {"lower": _pack(found.astype(np.float32))}])
 
     def finish(self, held: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -244,6 +262,61 @@ class Level:
         return _rows(_SUMS, list(zip(_unpack(row["ids"], np.int64), sizes.astype(float), known, base, score)))
 
 
+class _Steps:
+    """Tables that one run keeps in a folder of its own until they have been used."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.root = spark, f"{checkpoint_dir(spark)}/scores-{uuid.uuid4().hex}"
+
+    def store(self, name: str, parts: Iterator[DataFrame]) -> DataFrame:
+        """All parts as one table, written one after another."""
+        for part in parts:
+            part.write.mode("append").parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(part.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this run has written."""
+        fs, path = filesystem_path(self.spark, f"{self.root}/{name}")
+        fs.delete(path, True)
+
+
+@contextlib.contextmanager
+def _shuffles_go_when_used(spark: SparkSession) -> Iterator[None]:
+    # Otherwise they stay until the driver happens to collect its garbage.
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _sums(rows: DataFrame, steps: _Steps, shards: int) -> tuple[DataFrame, int]:
+    """The sums of each text, and the number of training tokens."""
+    held = steps.store("held-0", [rows.mapInArrow(_read, _BATCH)])
+    # All words follow the one empty context.
+    crowded, tokens = np.zeros(1, np.uint64), 0
+    for length in range(1, ORDER + 1):
+        turns = TURNS if length > 1 else 1
+        level = Level(length, shards * turns, crowded)
+        answers = steps.store(f"answers-{length}", (
+            held.mapInArrow(lambda batches, turn=turn: level.ask(batches, turn, turns), _ASKED).groupBy("shard").applyInPandas(
+                lambda asked: level.answer(asked), _ANSWER) for turn in range(turns)))
+        crowded = level.close(answers)
+        tokens = level.tokens
+        step, schema = (level.advance, _BATCH) if length < ORDER else (level.finish, _SUMS)
+        found = steps.store(f"held-{length}", (
+            own.groupBy("batch").cogroup(other.groupBy("batch")).applyInPandas(lambda a, b: step(a, b), schema)
+            for own, other in (
+                (t.where(F.col("batch").isNotNull() & (F.pmod(F.xxhash64("batch"), F.lit(turns)) == turn)) for t in (held, answers))
+                for turn in range(turns))))
+        steps.drop(f"held-{length - 1}")
+        steps.drop(f"answers-{length}")
+        held = found
+    return held, tokens
+
+
 def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
     """``key, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document.
 
@@ -255,19 +328,11 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: st
     that share a key count as one text in their sums; null keys are left out.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = rows.mapInArrow(_read, _BATCH).checkpoint()
-    # All words follow the one empty context.
-    crowded, tokens = np.zeros(1, np.uint64), 0
-    for length in range(1, ORDER + 1):
-        level = Level(length, shards, crowded)
-        answers = held.mapInArrow(level.ask, _ASKED).groupBy("shard").applyInPandas(lambda asked: level.answer(asked), _ANSWER).checkpoint()
-        crowded = level.close(answers)
-        tokens = level.tokens
-        both = held.groupBy("batch").cogroup(answers.where("batch IS NOT NULL").groupBy("batch"))
-        if length < ORDER:
-            held = both.applyInPandas(lambda own, found: level.advance(own, found), _BATCH).checkpoint()
-    sums = both.applyInPandas(lambda own, found: level.finish(own, found), _SUMS).groupBy("key").agg(
+    spark = docs.sparkSession
+    steps = _Steps(spark)
+    with _shuffles_go_when_used(spark):
+        sums, tokens = _sums(rows, steps, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sums = sums.groupBy("key").agg(
         *(F.sum(c).cast("long").alias(c) for c in ("n_tokens", "n_known")), *(F.sum(c).alias(c) for c in ("base_score", "score")))
     folds = rows.select("key", "held_out").distinct()
     return folds.join(sums, "key").select(
