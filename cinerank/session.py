@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC timestamps and adaptive execution, which
@@ -32,6 +35,22 @@ def build(app_name: str = "cinerank", master: str | None = None, **conf: str) ->
     return builder.getOrCreate()
 
 
+@contextlib.contextmanager
+def shuffles_go_when_used(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query that runs within, as soon as it ends.
+
+    Otherwise they stay until the driver happens to collect its garbage. Meant for
+    jobs of many steps that store what they need later.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
