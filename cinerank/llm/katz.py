@@ -19,7 +19,6 @@ step's files go as soon as the next has stored its own.
 
 from __future__ import annotations
 
-import contextlib
 import dataclasses
 import uuid
 from collections.abc import Iterator
@@ -32,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import arrow
-from cinerank.session import checkpoint_dir
+from cinerank.session import checkpoint_dir, shuffles_go_when_used
 from cinerank.sources.sinks import filesystem_path
 
 # Tokens in the longest sequences.
@@ -280,18 +279,6 @@ class _Steps:
         fs.delete(path, True)
 
 
-@contextlib.contextmanager
-def _shuffles_go_when_used(spark: SparkSession) -> Iterator[None]:
-    # Otherwise they stay until the driver happens to collect its garbage.
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _sums(rows: DataFrame, steps: _Steps, shards: int) -> tuple[DataFrame, int]:
     """The sums of each text, and the number of training tokens."""
     held = steps.store("held-0", [rows.mapInArrow(_read, _BATCH)])
@@ -330,7 +317,7 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", held_out: st
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     spark = docs.sparkSession
     steps = _Steps(spark)
-    with _shuffles_go_when_used(spark):
+    with shuffles_go_when_used(spark):
         sums, tokens = _sums(rows, steps, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sums = sums.groupBy("key").agg(
         *(F.sum(c).cast("long").alias(c) for c in ("n_tokens", "n_known")), *(F.sum(c).alias(c) for c in ("base_score", "score")))
