@@ -33,7 +33,7 @@ def test_one_document_of_each_group_is_left(spark, corpus):
         docs = spark.read.parquet(f"{corpus}/{number}")
         left.append(sorted(r.doc_id for r in docs.collect()))
     near = [n * 10 + copy for n in range(5) for copy in range(4)]
-    assert left == [[*near, 92, 93], [*near, 93], [0, 10, 20, 30, 40, 93]]
+    assert left == [[*near, 92, 93], [0, 10, 20, 30, 40, 93], [0, 10, 20, 30, 40, 93]]
 
 
 def test_whole_run(spark, corpus):
