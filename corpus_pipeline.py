@@ -13,40 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import language, lines, mixing, queries, shingles, tokens
-from cinerank.llm.components import connected
 from cinerank.session import checkpoint_dir
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language can be told; all with letters if none has a label to learn from."""
     return language.keep_identified(docs, language.learn(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that one with a smaller id also holds; those left without a word go."""
-    kept = lines.deduplicate(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without lines that one with a smaller id also holds.
+
+    Those left without a word go, and so do those of which a fifth or less is left:
+    they are near copies, down to what tells them apart, and look like nothing else.
+    """
+    found = lines.deduplicate(docs.withColumn("_before", F.length("text")))
+    kept = found.where(F.col("text").rlike(r"[^\x20\x09-\x0D]") & (F.length("text") * 5 > F.col("_before"))).select(docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates.
-
-    A near copy that has lost its repeated lines is down to what tells it apart, so
-    texts that changed since they came in are compared in both forms.
-    """
-    given = _documents(spark, sf_dir).select(F.col("doc_id").alias("id"), F.col("text").alias("given"))
-    changed = docs.join(given, F.col("doc_id") == F.col("id")).where(~F.col("text").eqNullSafe(F.col("given")))
-    # Both forms have numbers of their own, from which the document can be told.
-    before = changed.select((F.col("doc_id") * 2 + 1).alias("form"), F.col("given").alias("text")).checkpoint()
-    forms = shingles.components(docs.select((F.col("doc_id") * 2).alias("form"), "text").unionByName(before), "form")
-    classes = forms.select(F.shiftright("form", 1).alias("doc_id"), F.col("component_id").alias("class")).checkpoint()
-    joined = connected(classes.groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b")).select("a", "b"))
-    whole = classes.join(joined, F.col("class") == F.col("node"), "left").select("doc_id", F.coalesce("component", "class").alias("class"))
-    return docs.join(whole.groupBy("class").agg(F.min("doc_id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates."""
+    classes = shingles.components(docs)
+    return docs.join(classes.where("component_id = doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``, each stored before the next one reads it."""
-    docs = _documents(spark, sf_dir)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
