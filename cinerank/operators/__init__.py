@@ -20,8 +20,9 @@ from cinerank.operators.likes import (
     top_liked,
 )
 from cinerank.operators.ordering import order_by_key, with_positions
+from cinerank.operators.recommend import recommended_movies
 from cinerank.operators.same_titles import likely_same_titles
-from cinerank.operators.scores import current_ratings, movie_scores
+from cinerank.operators.scores import current_ratings, movie_scores, rated_movies
 from cinerank.operators.titles import (
     favorite_titles,
     likes_per_movie,
@@ -48,6 +49,8 @@ __all__ = [
     "likes_per_movie",
     "movie_scores",
     "order_by_key",
+    "rated_movies",
+    "recommended_movies",
     "repeated_movie_ids",
     "rerated_movies",
     "shared_titles",

@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 PRIOR = 10
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """``user_id, movie_id, rating``: each user's latest rating of each movie.
+def rated_movies(ratings: DataFrame) -> DataFrame:
+    """``user_id, movie_id, rating``: each movie a user has rated, with their latest rating that counts.
 
     ``ratings`` come from :func:`cinerank.sources.timed_ratings`; those above zero
-    and finite count. A rating without a time of its own has that of its file's
-    landing. Of ratings at the same time the highest counts.
+    and finite count, and ``rating`` is NULL where none does. A rating without a time
+    of its own has that of its file's landing. Of ratings at the same time the highest
+    counts.
     """
-    counts = (F.col("rating") > 0) & (F.col("rating") < float("inf")) & F.col("user_id").isNotNull()
+    counts = (F.col("rating") > 0) & (F.col("rating") < float("inf"))
     time = F.coalesce(F.col("rated_at"), F.unix_seconds("landed"))
-    latest = F.max(F.struct(time.alias("time"), "rating"))["rating"]
-    return ratings.where(counts).groupBy("user_id", "movie_id").agg(latest.alias("rating"))
+    latest = F.max(F.when(counts, F.struct(time.alias("time"), "rating")))["rating"]
+    return ratings.where("user_id IS NOT NULL").groupBy("user_id", "movie_id").agg(latest.alias("rating"))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows of :func:`rated_movies` with a rating that counts."""
+    return rated_movies(ratings).where("rating IS NOT NULL")
 
 
 def movie_scores(ratings: DataFrame, titles: DataFrame) -> DataFrame:

@@ -276,6 +276,11 @@ def movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.movie_scores(current, P.movie_titles(_movies(spark, data_dir)))
 
 
+def recommended_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies each user has not rated and will probably rate highest."""
+    return O.recommended_movies(R.timed_ratings(_ratings(spark, data_dir)), R.clean_movies(_movies(spark, data_dir)))
+
+
 def late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings more than 30 days older than their file's landing, per file and user."""
     return O.late_ratings(R.timed_ratings(_ratings(spark, data_dir)))
