@@ -9,8 +9,14 @@ Commands and their arguments (inputs are Parquet line tables)::
     favoritesReport <ratings> <movies> <output>
     duplicateTitles <movies> <output>
     publish        <ratings> <movies> <output>
+    mergeRatings   <ratings> <table>
+    withdrawFile   <table> <file>
+    storedFavorites <table> <output>
+    followRatings  <landing> <state>
 
-``publish`` writes the reports of the documented chain together and replaces those
+``mergeRatings`` adds ratings to a stored favorites table, ``withdrawFile`` takes one
+file's ratings back out, and ``storedFavorites`` writes the table's favorites.
+``followRatings`` takes in the files that have landed since its last run. ``publish`` writes the reports of the documented chain together and replaces those
 of its last run at once. ``--replace`` allows an existing output to be replaced (it is moved aside,
 never deleted); ``--text`` reads the inputs as raw text files instead;
 ``--counts <folder>`` has ``favoritesReport`` also save the likes per title there;
@@ -37,12 +43,19 @@ COMMANDS = {
     "favoritesReport": (commands.favorites_report, ["ratings", "movies", "output"]),
     "duplicateTitles": (commands.duplicate_title_report, ["movies", "output"]),
     "publish": (publish, ["ratings", "movies", "output"]),
+    "mergeRatings": (commands.merge_ratings, ["ratings", "table"]),
+    "withdrawFile": (commands.withdraw_file, ["table", "file"]),
+    "storedFavorites": (commands.stored_favorites, ["table", "output"]),
+    "followRatings": (commands.follow_ratings, ["landing", "state"]),
 }
 
 
 # Commands whose catalog reading can be chosen.
 QUOTED = {"joinOperation", "favoritesReport", "duplicateTitles", "publish"}
 
+# Commands that read a stored table and no lines.
+STORED = {"withdrawFile", "storedFavorites"}
+
 
 def main(argv: list[str] | None = None) -> int:
     """Run one command from ``argv`` and return the process exit status."""
@@ -61,10 +74,18 @@ def main(argv: list[str] | None = None) -> int:
         parser.print_usage(sys.stderr)
         print(f"{args.command} expects: {' '.join('<' + n + '>' for n in names)}", file=sys.stderr)
         return 2
-    options = {"text": args.text}
+    options = {}
+    if args.command not in STORED:
+        options["text"] = args.text
+    elif args.text:
+        print(f"--text does not apply to {args.command}", file=sys.stderr)
+        return 2
     # What is published takes the place of the run before in any case.
-    if args.command != "publish":
+    if "output" in names and args.command != "publish":
         options["replace"] = args.replace
+    elif args.replace and args.command != "publish":
+        print(f"--replace does not apply to {args.command}", file=sys.stderr)
+        return 2
     if args.quoting is not None:
         if args.command not in QUOTED:
             print(f"--quoting does not apply to {args.command}", file=sys.stderr)

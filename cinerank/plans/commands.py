@@ -14,6 +14,9 @@ an existing output is refused unless ``replace=True``, and a rerun after a
 stop starts afresh without any cleanup. Every command returns the result as
 a DataFrame read back from what it wrote, so a caller sees exactly the
 committed output.
+
+The commands that keep a favorites table or a stream's state change the folder
+that they are given instead, and can be run again at any time.
 """
 
 from __future__ import annotations
@@ -24,8 +27,11 @@ from pyspark.sql import functions as F
 from cinerank import operators as O
 from cinerank import schemas as S
 from cinerank import sources as R
+from cinerank import streaming
+from cinerank.plans import merge as M
 from cinerank.plans import reports as P
 from cinerank.sources.sinks import Output, pair_line, read_pair
+from cinerank.streaming import exports
 
 REJECTS = "_rejects"
 COUNTS = "_counts"
@@ -75,11 +81,55 @@ def highest_rated(
     with Output(spark, output, replace) as out:
         out.write_parquet(R.rejected_ratings(lines), REJECTS)
         out.write_lines(_pairs(P.favorites(lines), "user_id", "movie_id"), sort_by="_key")
+    return _read_favorites(spark, output)
+
+
+def _read_favorites(spark: SparkSession, output: str) -> DataFrame:
     return read_pairs(spark, output, "user_id", "movie_id").select(
         "user_id", F.col("movie_id").try_cast("long").alias("movie_id")
     )
 
 
+def merge_ratings(spark: SparkSession, ratings: str, table: str, text: bool = False) -> DataFrame:
+    """Add rating lines to the favorites table in the folder ``table``, made if there is none.
+
+    Running it again with the same lines changes nothing.
+    """
+    M.add(spark, table, read_input(spark, ratings, text))
+    return M.read_table(spark, table)
+
+
+def withdraw_file(spark: SparkSession, table: str, file: str) -> DataFrame:
+    """Take the ratings of one file, named as in the lines' ``file``, back out of a favorites table.
+
+    A name with no ratings in the table is an error, as it is probably misspelt.
+    """
+    if M.read_bests(spark, table).where(F.col("file") == F.lit(file)).isEmpty():
+        raise ValueError(f"the table has no ratings of {file}")
+    M.withdraw(spark, table, file)
+    return M.read_table(spark, table)
+
+
+def stored_favorites(spark: SparkSession, table: str, output: str, replace: bool = False) -> DataFrame:
+    """Write the favorites of a table as :func:`highest_rated` does, without rejected lines."""
+    with Output(spark, output, replace) as out:
+        out.write_lines(_pairs(M.read_table(spark, table), "user_id", "movie_id"), sort_by="_key")
+    return _read_favorites(spark, output)
+
+
+def follow_ratings(spark: SparkSession, landing: str, state: str, text: bool = False) -> DataFrame:
+    """Take in what has landed in a folder since the last run, then return the favorites.
+
+    Line files go through the rating stream, text exports (``*.csv``) into the
+    favorites table ``favorites`` below ``state``.
+    """
+    if text:
+        exports.take_in(spark, landing, state).awaitTermination()
+        return exports.current_favorites(spark, state)
+    streaming.run_until_caught_up(spark, landing, state)
+    return streaming.current_favorites(spark, state)
+
+
 def join_operation(
     spark: SparkSession,
     favorites: str,

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from cinerank.sources import sinks
 
+import datetime as dt
 import glob
 import os
 
 import pytest
-from conftest import line_table
+from conftest import line_table, rows
 
 from cinerank import __main__ as cli
 from cinerank.plans import commands
@@ -184,3 +185,35 @@ def test_relative_output_is_staged_beside_it(spark):
     output = sinks.Output(spark, "out")
     fs, here = sinks.filesystem_path(spark, ".")
     assert output.staging.startswith(fs.makeQualified(here).toString().rstrip("/.") + "/.out.staging-")
+
+
+def test_a_stored_table_is_kept_by_commands(spark, inputs):
+    table, out = os.path.join(inputs["dir"], "table"), os.path.join(inputs["dir"], "stored")
+    later = _parquet(spark, ["2,20,5.0", "7,10,1.0"], inputs["dir"], "later")
+    for ratings in (inputs["ratings"], later, later):
+        assert cli.main(["mergeRatings", ratings, table]) == 0
+    assert cli.main(["storedFavorites", table, out]) == 0
+    assert _text(out) == ["2\t20", "3\t20", "6\t", "7\t10", "10\t40"]
+    assert cli.main(["withdrawFile", table, "latr"]) == 1
+    assert cli.main(["withdrawFile", table, "later"]) == 0
+    assert cli.main(["storedFavorites", table, out]) == 1
+    assert cli.main(["storedFavorites", table, out, "--replace"]) == 0
+    assert _text(out) == ["2\t10", "3\t20", "6\t", "10\t40"]
+    assert cli.main(["withdrawFile", table, "later", "--text"]) == 2
+    assert cli.main(["mergeRatings", later, table, "--replace"]) == 2
+
+
+@pytest.mark.parametrize("text", [False, True])
+def test_landed_files_are_followed_by_a_command(spark, scratch_dir, text):
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    os.makedirs(landing)
+    found = [rows(commands.follow_ratings(spark, landing, state, text=text))]
+    for name, lines in (("a.csv", ["1,10,4.0", "2,20,1.0"]), ("b.csv", ["1,20,5.0"])):
+        if text:
+            with open(os.path.join(landing, name), "w") as fh:
+                fh.write("\n".join(lines) + "\n")
+        else:
+            line_table(spark, lines, name, dt.datetime(2025, 1, 1)).coalesce(1).write.parquet(os.path.join(landing, name))
+        assert cli.main(["followRatings", landing, state, *["--text"][: int(text)]]) == 0
+        found.append(rows(commands.follow_ratings(spark, landing, state, text=text)))
+    assert found == [[], [(1, 10), (2, 20)], [(1, 20), (2, 20)]]
