@@ -8,7 +8,9 @@ be the same, so that sequels and years stay apart.
 No title is compared with all others. Two words with one such error between them
 are equal after dropping one character from one of them or from both. So each title
 is filed under itself with each character of each word dropped in turn, and only
-titles under one key are compared.
+titles under one key are compared. Each title has many keys, of which Spark's estimate
+of sizes knows nothing, so the joins are told to sort and merge: broadcast, the keys of
+a large catalog would all pass through the driver.
 """
 
 from __future__ import annotations
@@ -62,7 +64,7 @@ def one_error_apart(forms: DataFrame) -> DataFrame:
     away = F.abs(F.col("one.at") - F.col("two.at"))
     changed = (F.col("one.at") > 0) & (F.col("two.at") > 0) & ((away == 0) | (away == 1) & (F.col("one.dropped") == F.col("two.dropped")))
     same = (F.col("one.key") == F.col("two.key")) & (F.col("one.form") < F.col("two.form"))
-    return one.join(two, same & (longer | changed)).select("one.form", F.col("two.form").alias("other")).distinct()
+    return one.join(two.hint("merge"), same & (longer | changed)).select("one.form", F.col("two.form").alias("other")).distinct()
 
 
 def likely_same_titles(movies: DataFrame) -> DataFrame:
@@ -74,8 +76,8 @@ def likely_same_titles(movies: DataFrame) -> DataFrame:
     titles = movies.groupBy("title").agg(F.array_sort(F.collect_set("movie_id")).alias("movie_ids")).withColumn("form", _folded("title"))
     named = titles.select("form", F.struct("title", "movie_ids").alias("one"))
     others = named.select(F.col("form").alias("other"), F.col("one").alias("two"))
-    equal = named.join(others, (F.col("form") == F.col("other")) & (F.col("one.title") < F.col("two.title")))
-    apart = one_error_apart(named.select("form").distinct()).join(named, "form").join(others, "other")
+    equal = named.join(others.hint("merge"), (F.col("form") == F.col("other")) & (F.col("one.title") < F.col("two.title")))
+    apart = one_error_apart(named.select("form").distinct()).join(named.hint("merge"), "form").join(others.hint("merge"), "other")
     pairs = equal.select("one", "two", F.lit(0).alias("distance")).unionByName(apart.select("one", "two", F.lit(1).alias("distance")))
     first, last = F.least("one", "two"), F.greatest("one", "two")
     return pairs.select(

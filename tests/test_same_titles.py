@@ -69,3 +69,9 @@ def test_catalog(spark):
     expected = all_pairs([tuple(r) for r in movies.collect()])
     assert expected
     assert rows(O.likely_same_titles(movies)) == expected
+
+
+def test_no_title_passes_through_the_driver(spark):
+    movies = R.clean_movies(R.load(spark, data_dir(), S.MOVIE_LINES))
+    plan = O.likely_same_titles(movies)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
