@@ -52,3 +52,14 @@ def test_favorites_aggregate_combines_map_side(spark):
 def test_glob_paths_are_read(spark):
     pattern = R.lines.table_path(data_dir("odd"), "rating_*")
     assert R.read_lines(spark, pattern).count() == R.load(spark, data_dir("odd"), "rating_lines").count()
+
+
+def _combined_before_the_shuffle(df) -> bool:
+    # Plans are printed from the result down to the scan.
+    return "Aggregate" in _plan(df).rsplit("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize("name", ["clean_ratings"])
+def test_copies_are_sought_after_the_shuffle_only(spark, name):
+    # A task would otherwise keep all lines of its input split in memory.
+    assert not _combined_before_the_shuffle(getattr(jobs, name)(spark, data_dir()))
