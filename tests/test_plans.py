@@ -63,3 +63,9 @@ def _combined_before_the_shuffle(df) -> bool:
 def test_copies_are_sought_after_the_shuffle_only(spark, name):
     # A task would otherwise keep all lines of its input split in memory.
     assert not _combined_before_the_shuffle(getattr(jobs, name)(spark, data_dir()))
+
+
+def test_scores_seek_copies_after_the_shuffle_only(spark):
+    # The scores themselves are stored on the way, which hides the plan before.
+    timed = R.timed_ratings(R.load(spark, data_dir(), "rating_lines"))
+    assert not _combined_before_the_shuffle(timed)
