@@ -59,7 +59,7 @@ def _combined_before_the_shuffle(df) -> bool:
     return "Aggregate" in _plan(df).rsplit("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize("name", ["clean_ratings", "rerated_movies", "late_ratings"])
+@pytest.mark.parametrize("name", ["clean_ratings", "rerated_movies", "late_ratings", "distinct_rating_lines"])
 def test_copies_are_sought_after_the_shuffle_only(spark, name):
     # A task would otherwise keep all lines of its input split in memory.
     assert not _combined_before_the_shuffle(getattr(jobs, name)(spark, data_dir()))
