@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,28 +34,50 @@ MOVES_SCHEMA = "file string, offset long, user_id long, previous_movie_id long,
 LIKES_SCHEMA = "movie_id long, likes long"
 
 
-def _order(rows: pd.DataFrame) -> pd.DataFrame:
-    # Only the first line with a rating and movie can move the favorite.
-    return rows.sort_values(["landed", "file", "offset"]).drop_duplicates(["rating", "movie_id"])
+# Users are dealt into so many groups; each keeps the best ratings of its users together.
+GROUPS = 256
 
+_BEST = np.dtype([("user_id", "i8"), ("rating", "f8"), ("movie_id", "i8")])
 
-def _moves(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The lines of one user that move their favorite; the state is the best rating and its movie."""
-    rating, movie = state.get if state.exists else (0.0, None)
-    lines = pd.DataFrame()
+
+def _improving(lines: pd.DataFrame) -> pd.DataFrame:
+    """The lines that are better than all earlier ones of their user, by user and time.
+
+    No other line can move a favorite, whatever lines are still to come.
+    """
+    lines = lines.sort_values(["user_id", "new", "landed", "file", "offset"], ignore_index=True)
+    user, rating, movie = (lines[name].to_numpy() for name in _BEST.names)
+    # Places in the order of favorites: higher rating, then smaller movie id.
+    order = np.lexsort((movie, -rating))
+    place = np.zeros(len(lines), np.int64)
+    place[order[1:]] = np.cumsum((np.diff(movie[order]) != 0) | (rating[order[1:]] != rating[order[:-1]]))
+    best = pd.Series(place).groupby(user).cummin().to_numpy()
+    better = np.ones(len(lines), bool)
+    better[1:] = (user[1:] != user[:-1]) | (place[1:] < best[:-1])
+    return lines[better]
+
+
+def _moves(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The lines of a group of users that move a favorite; the state is each user's best rating and its movie."""
+    stored = pd.DataFrame(np.frombuffer(state.get[0] if state.exists else b"", _BEST))
+    lines = None
     for part in parts:
-        lines = _order(pd.concat([lines, part[part["rating"] >= rating]]))
-    found = []
-    for line in lines.itertuples(index=False):
-        if line.rating > rating or (line.rating == rating and line.movie_id < movie):
-            if line.movie_id != movie:
-                found.append((line.file, line.offset, key[0], movie, line.movie_id))
-            rating, movie = line.rating, line.movie_id
-    if movie is not None:
-        state.update((float(rating), int(movie)))
-    if found:
-        moved = pd.DataFrame(found, columns=["file", "offset", "user_id", "previous_movie_id", "movie_id"])
-        yield moved.astype({"previous_movie_id": "Int64"})
+        if part.empty:
+            continue
+        if lines is None:
+            lines = stored.assign(new=False, landed=part["landed"].iloc[0], file="", offset=0)
+        part = part.drop(columns="users").assign(new=True)
+        lines = _improving(pd.concat([lines, part]) if len(lines) else part)
+    if lines is None:
+        return
+    best = lines.drop_duplicates("user_id", keep="last")
+    state.update((best[list(_BEST.names)].to_records(index=False).astype(_BEST).tobytes(),))
+    user, movie = lines["user_id"].to_numpy(), lines["movie_id"].to_numpy()
+    first = np.append(True, user[1:] != user[:-1])
+    previous = pd.array(np.append(0, movie[:-1]), "Int64")
+    previous[first] = pd.NA
+    moved = lines["new"].to_numpy(bool) & (first | np.append(True, movie[1:] != movie[:-1]))
+    yield lines.assign(previous_movie_id=previous)[moved][["file", "offset", "user_id", "previous_movie_id", "movie_id"]]
 
 
 def favorite_moves(lines: DataFrame) -> DataFrame:
@@ -64,8 +87,9 @@ def favorite_moves(lines: DataFrame) -> DataFrame:
     A first favorite has no previous one. Copies of a line change nothing.
     """
     ratings = R.classify_ratings(lines).where(F.col("user_id").isNotNull() & eligible())
-    return ratings.select("user_id", "landed", "file", "offset", "rating", "movie_id").groupBy("user_id").applyInPandasWithState(
-        _moves, MOVES_SCHEMA, "rating double, movie_id long", "append", GroupStateTimeout.NoTimeout)
+    users = F.pmod(F.hash("user_id"), F.lit(GROUPS)).alias("users")
+    return ratings.select(users, "user_id", "landed", "file", "offset", "rating", "movie_id").groupBy("users").applyInPandasWithState(
+        _moves, MOVES_SCHEMA, "best binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def _run(writer, processing_time: str | None) -> StreamingQuery:

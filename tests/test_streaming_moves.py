@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 from conftest import line_table, rows
 
 from cinerank import streaming
 from cinerank.plans import merge as M
 from cinerank.plans import reports as P
 from cinerank.sources import read_text_lines
-from cinerank.streaming import exports
+from cinerank.streaming import exports, moves
 
 
 def plain(files):
@@ -66,3 +68,19 @@ def test_text_exports_land_one_by_one(spark, scratch_dir):
     assert rows(exports.read_lines(spark, root)) == rows(expected) and expected.count() == 7
     favorites = M.read_table(spark, f"{root}/favorites").select("user_id", "movie_id")
     assert rows(favorites) == rows(P.favorites(expected)) == [(1, 20), (3, 5)]
+
+
+def test_users_of_a_group_share_one_call():
+    landed = pd.Timestamp("2025-01-01", tz="UTC")
+    lines = pd.DataFrame([(7, user, landed, "a.csv", 9 * user + n, 3.0 + n, 2**60 + n) for user in (1, 2, 3) for n in (1, 0)],
+                         columns=["users", "user_id", "landed", "file", "offset", "rating", "movie_id"])
+    state = SimpleNamespace(exists=False, update=lambda new: kept.append(new))
+    kept = []
+    # The parts of a group come in any order.
+    (found,) = moves._moves((7,), iter([lines[::2], lines[1::2]]), state)
+    assert found["user_id"].tolist() == [1, 1, 2, 2, 3, 3]
+    assert found["previous_movie_id"].isna().tolist() == [True, False] * 3
+    assert found["previous_movie_id"].dropna().tolist() == [2**60] * 3
+    state = SimpleNamespace(exists=True, get=kept[0], update=kept.append)
+    (found,) = moves._moves((7,), iter([lines]), state)
+    assert found.empty and kept[0] == kept[1]
