@@ -45,7 +45,7 @@ def _improving(lines: pd.DataFrame) -> pd.DataFrame:
 
     No other line can move a favorite, whatever lines are still to come.
     """
-    lines = lines.sort_values(["user_id", "new", "landed", "file", "offset"], ignore_index=True)
+    lines = lines.sort_values(["user_id", "landed", "file", "offset"], ignore_index=True)
     user, rating, movie = (lines[name].to_numpy() for name in _BEST.names)
     # Places in the order of favorites: higher rating, then smaller movie id.
     order = np.lexsort((movie, -rating))
@@ -57,27 +57,40 @@ def _improving(lines: pd.DataFrame) -> pd.DataFrame:
     return lines[better]
 
 
+def _stored(best: np.ndarray, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each user has a best rating yet, and that rating; ``best`` is in the order of users."""
+    if not len(best):
+        return np.zeros(len(users), bool), np.zeros(len(users), _BEST)
+    found = best[np.minimum(np.searchsorted(best["user_id"], users), len(best) - 1)]
+    return found["user_id"] == users, found
+
+
 def _moves(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """The lines of a group of users that move a favorite; the state is each user's best rating and its movie."""
-    stored = pd.DataFrame(np.frombuffer(state.get[0] if state.exists else b"", _BEST))
+    best = np.frombuffer(state.get[0] if state.exists else b"", _BEST)
     lines = None
     for part in parts:
         if part.empty:
             continue
-        if lines is None:
-            lines = stored.assign(new=False, landed=part["landed"].iloc[0], file="", offset=0)
-        part = part.drop(columns="users").assign(new=True)
-        lines = _improving(pd.concat([lines, part]) if len(lines) else part)
+        # Most lines are no better than what their user has, and need no sorting.
+        user, rating, movie = (part[name].to_numpy() for name in _BEST.names)
+        known, old = _stored(best, user)
+        part = part[~known | (rating > old["rating"]) | ((rating == old["rating"]) & (movie < old["movie_id"]))]
+        lines = _improving(part if lines is None else pd.concat([lines, part]))
     if lines is None:
         return
-    best = lines.drop_duplicates("user_id", keep="last")
-    state.update((best[list(_BEST.names)].to_records(index=False).astype(_BEST).tobytes(),))
     user, movie = lines["user_id"].to_numpy(), lines["movie_id"].to_numpy()
-    first = np.append(True, user[1:] != user[:-1])
-    previous = pd.array(np.append(0, movie[:-1]), "Int64")
-    previous[first] = pd.NA
-    moved = lines["new"].to_numpy(bool) & (first | np.append(True, movie[1:] != movie[:-1]))
-    yield lines.assign(previous_movie_id=previous)[moved][["file", "offset", "user_id", "previous_movie_id", "movie_id"]]
+    first, last = np.ones(len(lines), bool), np.ones(len(lines), bool)
+    first[1:] = last[:-1] = user[1:] != user[:-1]
+    known, old = _stored(best, user)
+    previous = np.where(first, old["movie_id"], np.roll(movie, 1))
+    moved = (first & ~known) | (movie != previous)
+
+    new = lines[list(_BEST.names)][last].to_records(index=False).astype(_BEST)
+    best = np.concatenate([best[~np.isin(best["user_id"], new["user_id"])], new])
+    state.update((best[np.argsort(best["user_id"])].tobytes(),))
+    lines = lines.assign(previous_movie_id=pd.arrays.IntegerArray(previous, first & ~known))
+    yield lines[moved][["file", "offset", "user_id", "previous_movie_id", "movie_id"]]
 
 
 def favorite_moves(lines: DataFrame) -> DataFrame:

@@ -84,3 +84,19 @@ def test_users_of_a_group_share_one_call():
     state = SimpleNamespace(exists=True, get=kept[0], update=kept.append)
     (found,) = moves._moves((7,), iter([lines]), state)
     assert found.empty and kept[0] == kept[1]
+
+
+def test_only_lines_above_the_best_so_far_are_sorted(monkeypatch):
+    landed = pd.Timestamp("2025-01-01", tz="UTC")
+    names = ["users", "user_id", "landed", "file", "offset", "rating", "movie_id"]
+    sizes, kept, improving = [], [], moves._improving
+    monkeypatch.setattr(moves, "_improving", lambda lines: sizes.append(len(lines)) or improving(lines))
+    first = pd.DataFrame([(7, user, landed, "a.csv", user, 4.0, 10) for user in (1, 2, 3)], columns=names)
+    list(moves._moves((7,), iter([first]), SimpleNamespace(exists=False, update=kept.append)))
+    # Lower, an equal rating of a later movie, the same movie rated higher, a new favorite, a new user.
+    more = [(1, 3.0, 9), (1, 4.0, 11), (2, 5.0, 10), (3, 4.0, 8), (4, 0.5, 10)]
+    lines = pd.DataFrame([(7, user, landed, "b.csv", n, rating, movie) for n, (user, rating, movie) in enumerate(more)], columns=names)
+    (found,) = moves._moves((7,), iter([lines]), SimpleNamespace(exists=True, get=kept[0], update=kept.append))
+    assert sizes == [3, 3]
+    assert found["user_id"].tolist() == [3, 4] and found["movie_id"].tolist() == [8, 10]
+    assert found["previous_movie_id"].isna().tolist() == [False, True] and found["previous_movie_id"].iloc[0] == 10
