@@ -191,5 +191,5 @@ def best_products(
         left = left[bound[left] >= least.min()]
         if first:
             left, first = left[np.argsort(-bound[left])], False
-    user, movie, product = found
-    return user, movie, (product * length[user, 0]).astype(np.float32)
+    user, movie, _ = found
+    return user, movie, np.einsum("ij,ij->i", users[user], movies[movie], dtype=float).astype(np.float32)
