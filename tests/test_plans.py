@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from conftest import data_dir
 
@@ -69,3 +71,28 @@ def test_scores_seek_copies_after_the_shuffle_only(spark):
     # The scores themselves are stored on the way, which hides the plan before.
     timed = R.timed_ratings(R.load(spark, data_dir(), "rating_lines"))
     assert not _combined_before_the_shuffle(timed)
+
+
+@pytest.fixture()
+def small_splits(spark):
+    """Inputs are read in many splits, as large ones are."""
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "100"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def _shares(df) -> int:
+    """Among how many tasks the source lines are dealt out."""
+    return int(re.search(r"hashpartitioning\(file#\d+, offset#\d+L, (\d+)\)", _plan(df))[1])
+
+
+@pytest.mark.parametrize("name", ["rerated_movies"])
+def test_more_lines_are_dealt_out_among_more_tasks(spark, small_splits, name):
+    # A task's share would otherwise grow with the input.
+    splits = R.load(spark, data_dir(), "rating_lines").rdd.getNumPartitions()
+    assert splits > 1
+    assert _shares(getattr(jobs, name)(spark, data_dir())) == R.lines.SHARES * splits
