@@ -90,7 +90,7 @@ def _shares(df) -> int:
     return int(re.search(r"hashpartitioning\(file#\d+, offset#\d+L, (\d+)\)", _plan(df))[1])
 
 
-@pytest.mark.parametrize("name", ["rerated_movies", "late_ratings"])
+@pytest.mark.parametrize("name", ["rerated_movies", "late_ratings", "distinct_rating_lines"])
 def test_more_lines_are_dealt_out_among_more_tasks(spark, small_splits, name):
     # A task's share would otherwise grow with the input.
     splits = R.load(spark, data_dir(), "rating_lines").rdd.getNumPartitions()
