@@ -96,3 +96,9 @@ def test_more_lines_are_dealt_out_among_more_tasks(spark, small_splits, name):
     splits = R.load(spark, data_dir(), "rating_lines").rdd.getNumPartitions()
     assert splits > 1
     assert _shares(getattr(jobs, name)(spark, data_dir())) == R.lines.SHARES * splits
+
+
+def test_more_ratings_for_scores_are_dealt_out_among_more_tasks(spark, small_splits):
+    # The scores themselves are stored on the way, which hides the plan before.
+    lines = R.load(spark, data_dir(), "rating_lines")
+    assert _shares(R.timed_ratings(lines)) == R.lines.SHARES * lines.rdd.getNumPartitions()
