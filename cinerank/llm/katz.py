@@ -55,14 +55,37 @@ CROWDED = 4.0
 
 def _pack(values: np.ndarray) -> bytes:
     # Bytes of equal rank stand together, which makes small and sorted numbers short.
-    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    # Copying one rank after another takes a fraction of the time of a transposed copy.
+    own = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    ranks = np.empty(own.shape[::-1], np.uint8)
+    for rank in range(values.itemsize):
+        ranks[rank] = own[:, rank]
+    raw = ranks.tobytes()
     return len(raw).to_bytes(8, "little") + (pa.compress(raw, "zstd", asbytes=True) if raw else b"")
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
     size = int.from_bytes(packed[:8], "little")
     raw = pa.decompress(packed[8:], size, "zstd", asbytes=True) if size else b""
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+    ranks = np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    own = np.empty(ranks.shape[::-1], np.uint8)
+    for rank, values in enumerate(ranks):
+        own[:, rank] = values
+    return own.reshape(-1).view(kind)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, a place where each stands, and which of them each value is.
+
+    ``np.unique`` finds the first place of each, for which it needs a much slower sort.
+    """
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    which = np.empty(len(values), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], which
 
 
 def discounts(spectrum: list[int]) -> np.ndarray:
@@ -147,9 +170,11 @@ class Level:
     def deal(self, keys: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each shard its sequences' places, their distinct contexts, and which of these each has."""
         shard = self.shard(keys, contexts)
-        order = np.argsort(shard, kind="stable")
+        # Small integers are sorted by counting.
+        order = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
         for at in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else ():
-            yield int(shard[at[0]]), at, *np.unique(contexts[at], return_inverse=True)
+            own, _, which = _distinct(contexts[at])
+            yield int(shard[at[0]]), at, own, which
 
     def ask(self, batches: Iterator[pa.RecordBatch], turn: int, turns: int) -> Iterator[pa.RecordBatch]:
         """What a batch has of each sequence in training, and the probability of its last token in the shorter context.
@@ -161,7 +186,7 @@ class Level:
             every, before, lower = self.each(row)
             mine = np.flatnonzero(self.shard(every, before) % turns == turn)
             training = np.repeat(_unpack(row["training"], bool), _unpack(row["sizes"], np.int64) - 1)
-            keys, first, place = np.unique(every[mine], return_index=True, return_inverse=True)
+            keys, first, place = _distinct(every[mine])
             contexts, lower = before[mine][first], lower[mine][first]
             counts = np.bincount(place, training[mine], len(keys)).astype(np.uint32)
             for shard, at, own, which in self.deal(keys, contexts):
@@ -173,9 +198,9 @@ class Level:
         """Each batch's sequences with their counts in all batches, and what else follows their contexts."""
         columns = {"keys": np.uint64, "contexts": np.uint64, "context": np.uint32, "counts": np.uint32, "lower": np.float32}
         parts = {name: [_unpack(x, kind) for x in asked[name]] for name, kind in columns.items()}
-        keys, first, place = np.unique(np.concatenate(parts["keys"]), return_index=True, return_inverse=True)
+        keys, first, place = _distinct(np.concatenate(parts["keys"]))
         counts = np.bincount(place, np.concatenate(parts["counts"])).astype(np.int64)
-        contexts, which = np.unique(np.concatenate(parts["contexts"]), return_inverse=True)
+        contexts, _, which = _distinct(np.concatenate(parts["contexts"]))
         starts = np.cumsum([0, *map(len, parts["contexts"])])
         own = which[np.concatenate([c + start for c, start in zip(parts["context"], starts)])[first]]
         # For each context the number of its tokens, and of its sequences with each small count.
@@ -216,7 +241,7 @@ class Level:
     def probabilities(self, row: dict, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """For each token of a batch the count of the sequence it ends, and its probability."""
         every, before, lower = self.each(row)
-        keys, first, place = np.unique(every, return_index=True, return_inverse=True)
+        keys, first, place = _distinct(every)
         contexts, lower = before[first], lower[first].astype(float)
         counts, found = np.zeros(len(keys), np.int64), np.zeros(len(keys))
         by_shard = {a.shard: a for a in answers.itertuples()}

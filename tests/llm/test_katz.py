@@ -123,3 +123,19 @@ def test_no_training_text(spark):
 def test_discounts_are_shares():
     assert ((katz.discounts([100, 40, 20, 12, 8, 6])[1:] < 1) & (katz.discounts([100, 40, 20, 12, 8, 6])[1:] > 0)).all()
     assert np.allclose(katz.discounts([5, 0, 0, 0, 0, 0])[1:3], [0.5, 0.75])
+
+
+def test_distinct_values_come_in_order_with_a_place_of_each():
+    values = np.array([7, 3, 2**63 + 5, 3, 7, 7, 0], np.uint64)
+    for some in (values, values[:1], values[:0]):
+        distinct, at, which = katz._distinct(some)
+        assert distinct.tolist() == sorted(set(some.tolist()))
+        assert some[at].tolist() == distinct.tolist()
+        assert distinct[which].tolist() == some.tolist()
+
+
+def test_packed_numbers_come_back():
+    for kind in (bool, np.uint32, np.float32, np.float64, np.uint64):
+        for size in (0, 1, 1000):
+            values = (np.arange(size) * 7919 % 1009).astype(kind)
+            assert katz._unpack(katz._pack(values), kind).tolist() == values.tolist()
